@@ -20,7 +20,9 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.load(path).select("value")
 
 
-def write_lines(df: DataFrame, path: str, file_column: str, order: list[str], value: str = "value") -> None:
+def write_lines(
+    df: DataFrame, path: str, file_column: str, order: list[str], value: str = "value", mode: str = "overwrite"
+) -> None:
     """One text file per distinct ``file_column`` (a folder per value), lines in ``order``.
 
     Rows of one file are brought together by a shuffle on the file name and sorted within
@@ -29,7 +31,7 @@ def write_lines(df: DataFrame, path: str, file_column: str, order: list[str], va
         df.repartition(file_column)
         .sortWithinPartitions(file_column, *order)
         .select(file_column, value)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("lineSep", "\n")
         .partitionBy(file_column)
         .text(path)
