@@ -77,3 +77,15 @@ def concat_in_order(items: Column, value_field: str) -> Column:
     """Join the ``value_field`` strings of an array of structs, sorted by the struct's leading
     fields, with no separator; null values contribute nothing."""
     return F.array_join(F.transform(F.array_sort(items), lambda x: x[value_field]), "")
+
+
+_UNIT_US = {
+    "microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,
+    "hour": 3_600_000_000, "day": 86_400_000_000,
+}
+
+
+def duration_us(text: str) -> int:
+    """'10 seconds', '150 milliseconds', '1 hour' ... in microseconds."""
+    amount, unit = text.split()
+    return int(amount) * _UNIT_US[unit.rstrip("s")]

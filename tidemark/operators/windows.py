@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import concat_in_order, time_bucket
+from tidemark.functions.columns import concat_in_order, duration_us, time_bucket
 from tidemark.functions.scan import running_count
 from tidemark.functions.sessions import sessionize
 
@@ -32,7 +32,13 @@ def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None) ->
 
 
 def window_count(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str | None = None) -> DataFrame:
-    """Rows per (keys, window)."""
+    """Rows per (keys, window).  Sliding windows count per slide-sized pane first, so the
+    size / slide copies are made of pane counts, not of rows."""
+    if slide and duration_us(size) % duration_us(slide) == 0:
+        panes = _panes(df, keys, ts, duration_us(slide)).agg(F.count(F.lit(1)).alias("n"))
+        return _pane_windows(panes, keys, duration_us(size), duration_us(slide)).agg(
+            F.sum("n").alias("n")
+        ).transform(_window_bounds(duration_us(size)))
     return (
         with_window(df, ts, size, slide)
         .groupBy(*keys, "window_start", "window_end")
@@ -40,6 +46,27 @@ def window_count(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide:
     )
 
 
+def _panes(df: DataFrame, keys: Sequence[str], ts: str, slide_us: int):
+    pane = (F.floor(F.unix_micros(ts) / F.lit(slide_us)).cast("bigint") * F.lit(slide_us)).alias("_pane")
+    return df.groupBy(*keys, pane)
+
+
+def _pane_windows(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int):
+    """Each pane copied into the windows that contain it, grouped by window start."""
+    starts = F.sequence(F.col("_pane") - F.lit(size_us - slide_us), F.col("_pane"), F.lit(slide_us))
+    return panes.withColumn("_ws", F.explode(starts)).groupBy(*keys, "_ws")
+
+
+def _window_bounds(size_us: int):
+    def add(df: DataFrame) -> DataFrame:
+        return (
+            df.withColumn("window_start", F.timestamp_micros("_ws"))
+            .withColumn("window_end", F.timestamp_micros(F.col("_ws") + F.lit(size_us)))
+            .drop("_ws")
+        )
+    return add
+
+
 def window_extent(df: DataFrame, keys: Sequence[str], ts: str, size: str) -> DataFrame:
     """Rows per (keys, window) with the first and last time in it."""
     return (
@@ -53,7 +80,21 @@ def window_concat(
     df: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str | None, text: str, tiebreak: str
 ) -> DataFrame:
     """Rows per (keys, window) and the window's ``text`` values joined in (ts, tiebreak) order,
-    with no separator; nulls contribute nothing."""
+    with no separator; nulls contribute nothing.
+
+    Sliding windows are built from slide-sized panes: each pane's text is joined once, and
+    a window joins its (size / slide) pane strings in pane order.  A dense key is sorted once
+    per pane instead of once per window it falls in."""
+    if slide and duration_us(size) % duration_us(slide) == 0:
+        size_us, slide_us = duration_us(size), duration_us(slide)
+        ordered = F.collect_list(F.struct(F.col(ts), F.col(tiebreak), F.col(text).alias("_t")))
+        panes = _panes(df, keys, ts, slide_us).agg(
+            F.count(F.lit(1)).alias("_n"), concat_in_order(ordered, "_t").alias("_s")
+        )
+        return _pane_windows(panes, keys, size_us, slide_us).agg(
+            F.sum("_n").alias("n"),
+            concat_in_order(F.collect_list(F.struct(F.col("_pane"), F.col("_s").alias("_t"))), "_t").alias("activities"),
+        ).transform(_window_bounds(size_us))
     return concat_windowed(with_window(df, ts, size, slide), keys, ts, text, tiebreak)
 
 
