@@ -40,5 +40,12 @@ def top_activities_per_day(typed_logs: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+def rank_daily_counts(counts: DataFrame, n: int = 3) -> DataFrame:
+    """Top ``n`` activities per day from (day_start, activity, n) counts."""
+    return ranking.top_n(counts.withColumnRenamed("day_start", "window_start"), "activity", n, "window_start").select(
+        F.col("window_start").alias("day_start"), "rank", "activity", "n"
+    )
+
+
 def daily_top_activities(spark: SparkSession, folder: str) -> DataFrame:
     return top_activities_per_day(kafka_log_ingest(spark, folder))

@@ -56,3 +56,11 @@ def ingest_writer(typed_path: str, reject_path: str, fail_on_reject: bool = Fals
             batch.unpersist()
 
     return write
+
+
+def activity_day_counts(typed_logs: DataFrame) -> DataFrame:
+    """Running counts per (UTC day, activity) of decoded log rows; write in update mode and
+    rank the stored counts (``tidemark.plans.messages.rank_daily_counts``)."""
+    timed = typed_logs.where(F.col("activity").isNotNull() & F.col("unified_time").isNotNull())
+    day = F.window(F.timestamp_millis(F.col("unified_time").cast("bigint")), "1 day").start
+    return timed.groupBy(day.alias("day_start"), "activity").agg(F.count(F.lit(1)).alias("n"))
