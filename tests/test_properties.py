@@ -132,3 +132,19 @@ def test_watermark_audit_matches_loop(spark, rows):
         assert got[i] == (wm, late)
         if e is not None:
             seen = e if seen is None else max(seen, e)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([1, 2]), st.integers(0, 2000),
+                          st.one_of(st.none(), st.sampled_from(["client", "platform", "bank"])),
+                          st.one_of(st.none(), st.sampled_from([1.25, 2.5, 10.0]))), min_size=1, max_size=20))
+def test_latest_by_source_matches_loop(spark, rows):
+    data = [(i, o, p, True, s, ms(t)) for i, (o, t, s, p) in enumerate(rows)]
+    df = spark.createDataFrame(data, "pay_id long, order_id long, payment double, done boolean, source string, ts timestamp")
+    got = {r.pay_id: r.latest for r in running.running_state(df, "order_id", "ts", "pay_id").collect()}
+    for o in {r[0] for r in rows}:
+        latest = {}
+        for t, i, s, p in sorted((t, i, s, p) for i, (oo, t, s, p) in enumerate(rows) if oo == o):
+            if s is not None:
+                latest[s] = p
+            assert got[i] == latest

@@ -33,7 +33,7 @@ def logical_clock(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
 
 def running_state(
     df: DataFrame, key: str, ts: str, tiebreak: str, payment: str = "payment", source: str = "source",
-    done: str = "done", ttl_ms: int = 200, sources: Sequence[str] | None = None,
+    done: str = "done", ttl_ms: int = 200,
 ) -> DataFrame:
     """Every per-row state of a key in one pass over one window partitioning:
 
@@ -49,17 +49,14 @@ def running_state(
     hour = time_bucket(ts, HOUR_US)
     counted = running_count(df, [key], [ts, tiebreak], hour, name="n")
 
-    if sources is None:
-        sources = sorted(
-            r[0] for r in df.where(F.col(source).isNotNull()).select(source).distinct().collect()
-        )
-    latest_entries = [
-        F.last(F.when(F.col(source) == F.lit(s), F.struct(F.lit(s).alias("k"), F.col(payment).alias("v"))), ignorenulls=True).over(w)
-        for s in sources
-    ]
-    latest = (
-        F.map_from_entries(F.filter(F.array(*latest_entries), lambda e: e.isNotNull()))
-        if latest_entries else F.create_map().cast("map<string,double>")
+    # latest payment per source: the last entry of each distinct source in the running list
+    seen = F.filter(
+        F.collect_list(F.struct(F.col(source).alias("k"), F.col(payment).alias("v"))).over(w),
+        lambda e: e["k"].isNotNull(),
+    )
+    keys = F.array_distinct(F.transform(seen, lambda e: e["k"]))
+    latest = F.map_from_arrays(
+        keys, F.transform(keys, lambda k: F.element_at(F.filter(seen, lambda e: e["k"] == k), -1)["v"])
     )
 
     ttl_us = ttl_ms * 1000
