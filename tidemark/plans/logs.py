@@ -450,3 +450,30 @@ SELECT 'row' AS kind, agent_id, log_seq, make_timestamp(epoch_us(arrival_ts)) AS
 UNION ALL
 SELECT DISTINCT 'timer', agent_id, CAST(NULL AS BIGINT), make_timestamp(epoch_us(arrival_ts) + 10000000) FROM process_logs WHERE agent_id IS NOT NULL
 """
+
+
+def late_arrival_report(spark: SparkSession, folder: str, delay_ms: int = 2000) -> DataFrame:
+    """Per hour of arrival: rows, rows that met a watermark already past their event time,
+    and how far behind the watermark the latest of them was (ms).  A monitoring view of how
+    much a stream job with this delay would drop."""
+    audited = watermark_audit(spark, folder, delay_ms)
+    behind = (F.unix_millis("watermark") - F.unix_millis("event_time"))
+    return (
+        windows.with_window(audited, "arrival_ts", "1 hour")
+        .groupBy("window_start")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("is_late"), 1)).alias("late"),
+            F.max(F.when(F.col("is_late"), behind)).alias("max_behind_ms"),
+        )
+        .select(F.col("window_start").alias("arrival_hour"), "n", "late", "max_behind_ms")
+    )
+
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH a AS ({WATERMARK_AUDIT_SQL})
+SELECT make_timestamp(CAST(floor(epoch_us(arrival_ts) / 3600000000) AS BIGINT) * 3600000000) AS arrival_hour,
+       count(*) AS n, count(*) FILTER (WHERE is_late) AS late,
+       max(epoch_ms(watermark) - epoch_ms(event_time)) FILTER (WHERE is_late) AS max_behind_ms
+FROM a GROUP BY 1
+"""

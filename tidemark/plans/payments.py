@@ -246,3 +246,29 @@ def payment_state_profile(spark: SparkSession, folder: str) -> DataFrame:
     return payment_state(spark, folder).select(
         "pay_id", "order_id", "n", "history", "ttl_history", "latest", "payment_sum", "first_source", "max_ts", "sources"
     )
+
+
+def payment_amount_mismatch(spark: SparkSession, folder: str, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """Matched client and platform notices of one order (within the tolerance) whose amounts
+    differ, with the difference client - platform (null when an amount is missing)."""
+    pay = payments(spark, folder)
+    client = pay.where(F.col("source") == "client").select(
+        "order_id", F.col("pay_id").alias("client_pay_id"), F.col("ts").alias("client_ts"), F.col("payment").alias("client_payment"))
+    platform = pay.where(F.col("source") == "platform").select(
+        "order_id", F.col("pay_id").alias("platform_pay_id"), F.col("ts").alias("platform_ts"), F.col("payment").alias("platform_payment"))
+    pairs = reconcile.interval_match(client, platform, "order_id", "client_ts", "platform_ts", tolerance_ms)
+    diff = (F.col("client_payment").cast("decimal(18,2)") - F.col("platform_payment").cast("decimal(18,2)")).cast("double")
+    return pairs.where(~F.col("client_payment").eqNullSafe(F.col("platform_payment"))).select(
+        "order_id", "client_pay_id", "platform_pay_id", "client_payment", "platform_payment", diff.alias("difference")
+    )
+
+
+PAYMENT_AMOUNT_MISMATCH_SQL = """
+SELECT c.order_id, c.pay_id AS client_pay_id, p.pay_id AS platform_pay_id, c.payment AS client_payment,
+       p.payment AS platform_payment,
+       CAST(CAST(c.payment AS DECIMAL(18,2)) - CAST(p.payment AS DECIMAL(18,2)) AS DOUBLE) AS difference
+FROM payments c JOIN payments p ON c.order_id = p.order_id
+ AND c.source = 'client' AND p.source = 'platform'
+ AND epoch_us(p.ts) BETWEEN epoch_us(c.ts) - 500000 AND epoch_us(c.ts) + 500000
+WHERE c.payment IS DISTINCT FROM p.payment
+"""
