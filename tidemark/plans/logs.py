@@ -133,7 +133,7 @@ def assign_event_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ASSIGN_EVENT_TIME_SQL = """
-SELECT log_seq, make_timestamp(CAST(unified_time AS BIGINT) * 1000) AS event_time FROM process_logs
+SELECT log_seq, make_timestamptz(CAST(unified_time AS BIGINT) * 1000) AS event_time FROM process_logs
 """
 
 
@@ -151,13 +151,13 @@ def watermark_audit(spark: SparkSession, folder: str, delay_ms: int = 2000) -> D
 
 WATERMARK_AUDIT_SQL = """
 WITH t AS (
-  SELECT log_seq, make_timestamp(CAST(unified_time AS BIGINT) * 1000) AS event_time, arrival_ts,
+  SELECT log_seq, make_timestamptz(CAST(unified_time AS BIGINT) * 1000) AS event_time, arrival_ts,
          max(CAST(unified_time AS BIGINT)) OVER (ORDER BY arrival_ts, log_seq
              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
   FROM process_logs)
 SELECT log_seq, event_time, arrival_ts,
-       make_timestamp((prev_max - 2001) * 1000) AS watermark,
-       event_time <= make_timestamp((prev_max - 2001) * 1000) AS is_late
+       make_timestamptz((prev_max - 2001) * 1000) AS watermark,
+       event_time <= make_timestamptz((prev_max - 2001) * 1000) AS is_late
 FROM t
 """
 
@@ -166,7 +166,7 @@ FROM t
 
 def _window_sql(size_ms: int) -> str:
     return (
-        f"make_timestamp(CAST(floor(CAST(unified_time AS BIGINT) / {size_ms}) AS BIGINT) * {size_ms} * 1000)"
+        f"make_timestamptz(CAST(floor(CAST(unified_time AS BIGINT) / {size_ms}) AS BIGINT) * {size_ms} * 1000)"
     )
 
 
@@ -222,18 +222,18 @@ def tumbling_event(spark: SparkSession, folder: str) -> DataFrame:
 
 TUMBLING_EVENT_SQL = f"""
 SELECT agent_id, ws AS window_start, ws + INTERVAL 3 SECOND AS window_end, count(*) AS n,
-       make_timestamp(min(ms) * 1000) AS first_time, make_timestamp(max(ms) * 1000) AS last_time
+       make_timestamptz(min(ms) * 1000) AS first_time, make_timestamptz(max(ms) * 1000) AS last_time
 FROM (SELECT agent_id, CAST(unified_time AS BIGINT) AS ms, {_window_sql(3000)} AS ws {_TIMED}) GROUP BY 1, 2
 """
 
 
 def _sliding_sql(filter_arrival: bool) -> str:
-    extra = "AND arrival_ts < make_timestamp((s + 10000) * 1000)" if filter_arrival else ""
+    extra = "AND arrival_ts < make_timestamptz((s + 10000) * 1000)" if filter_arrival else ""
     return f"""
 WITH t AS (SELECT agent_id, activity, log_seq, arrival_ts, CAST(unified_time AS BIGINT) AS ms {_TIMED}),
 w AS (SELECT t.*, s FROM t, LATERAL (SELECT unnest(range(CAST(floor(ms / 1000) AS BIGINT) * 1000 - 9000,
                                                          CAST(floor(ms / 1000) AS BIGINT) * 1000 + 1, 1000)) AS s))
-SELECT agent_id, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 10000) * 1000) AS window_end,
+SELECT agent_id, make_timestamptz(s * 1000) AS window_start, make_timestamptz((s + 10000) * 1000) AS window_end,
        count(*) AS n, coalesce(string_agg(activity, '' ORDER BY ms, log_seq), '') AS activities
 FROM w WHERE ms >= s AND ms < s + 10000 {extra} GROUP BY agent_id, s
 """
@@ -270,7 +270,7 @@ def _session_sql(ts_expr: str, where: str) -> str:
 WITH t AS (SELECT agent_id, {ts_expr} AS us FROM process_logs WHERE {where}),
 g AS (SELECT agent_id, us, CASE WHEN us - lag(us) OVER (PARTITION BY agent_id ORDER BY us) <= 2000000 THEN 0 ELSE 1 END AS new FROM t),
 s AS (SELECT agent_id, us, sum(new) OVER (PARTITION BY agent_id ORDER BY us ROWS UNBOUNDED PRECEDING) AS sid FROM g)
-SELECT agent_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 2000000) AS session_end, count(*) AS n
+SELECT agent_id, make_timestamptz(min(us)) AS session_start, make_timestamptz(max(us) + 2000000) AS session_end, count(*) AS n
 FROM s GROUP BY agent_id, sid
 """
 
@@ -293,7 +293,7 @@ def arrival_window_collect(spark: SparkSession, folder: str) -> DataFrame:
 
 ARRIVAL_WINDOW_COLLECT_SQL = """
 WITH t AS (SELECT *, CAST(floor(epoch_us(arrival_ts) / 3000000) AS BIGINT) * 3000000 AS s FROM process_logs WHERE agent_id IS NOT NULL)
-SELECT agent_id, make_timestamp(s) AS window_start, make_timestamp(s + 3000000) AS window_end,
+SELECT agent_id, make_timestamptz(s) AS window_start, make_timestamptz(s + 3000000) AS window_end,
        list({'log_seq': log_seq, 'activity': activity, 'unified_time': unified_time} ORDER BY arrival_ts, log_seq) AS members
 FROM t GROUP BY agent_id, s
 """
@@ -309,7 +309,7 @@ SLIDING_ARRIVAL_SQL = """
 WITH t AS (SELECT agent_id, epoch_us(arrival_ts) AS us FROM process_logs WHERE agent_id IS NOT NULL),
 w AS (SELECT agent_id, us, s FROM t, LATERAL (SELECT unnest(range(CAST(floor(us / 1000000) AS BIGINT) * 1000000 - 9000000,
                                                                  CAST(floor(us / 1000000) AS BIGINT) * 1000000 + 1, 1000000)) AS s))
-SELECT agent_id, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end, count(*) AS n
+SELECT agent_id, make_timestamptz(s) AS window_start, make_timestamptz(s + 10000000) AS window_end, count(*) AS n
 FROM w WHERE us >= s AND us < s + 10000000 GROUP BY agent_id, s
 """
 
@@ -331,7 +331,7 @@ def window_all_collect(spark: SparkSession, folder: str) -> DataFrame:
 
 WINDOW_ALL_COLLECT_SQL = """
 WITH t AS (SELECT log_seq, CAST(floor(epoch_us(arrival_ts) / 2000000) AS BIGINT) * 2000000 AS s FROM process_logs)
-SELECT make_timestamp(s) AS window_start, make_timestamp(s + 2000000) AS window_end, count(*) AS n,
+SELECT make_timestamptz(s) AS window_start, make_timestamptz(s + 2000000) AS window_end, count(*) AS n,
        list(log_seq ORDER BY log_seq) AS members
 FROM t GROUP BY s
 """
@@ -407,7 +407,7 @@ k AS (SELECT *, row_number() OVER (PARTITION BY agent_id, s ORDER BY ms, log_seq
 
 EARLY_FIRE_PURGE_SQL = _SLIDING_ROWS_SQL + """
 , c AS (SELECT *, (row_k - 1) // 21 AS cycle, (row_k - 1) % 21 + 1 AS p FROM k)
-SELECT agent_id, make_timestamp(s * 1000) AS window_start, row_k, cycle,
+SELECT agent_id, make_timestamptz(s * 1000) AS window_start, row_k, cycle,
        coalesce(string_agg(activity, '') OVER (PARTITION BY agent_id, s, cycle ORDER BY row_k ROWS UNBOUNDED PRECEDING), '') AS activities
 FROM c QUALIFY p > 10
 """
@@ -418,7 +418,7 @@ def emit_every_n(spark: SparkSession, folder: str, every: int = 5) -> DataFrame:
 
 
 EMIT_EVERY_N_SQL = _SLIDING_ROWS_SQL + """
-SELECT agent_id, make_timestamp(s * 1000) AS window_start, row_k,
+SELECT agent_id, make_timestamptz(s * 1000) AS window_start, row_k,
        coalesce(string_agg(activity, '') OVER (PARTITION BY agent_id, s ORDER BY row_k ROWS UNBOUNDED PRECEDING), '') AS activities
 FROM k QUALIFY row_k % 5 = 0
 """
@@ -433,9 +433,9 @@ def event_timers(spark: SparkSession, folder: str, delay_ms: int = 2) -> DataFra
 
 
 EVENT_TIMERS_SQL = f"""
-SELECT 'row' AS kind, agent_id, log_seq, make_timestamp(CAST(unified_time AS BIGINT) * 1000) AS event_time {_TIMED}
+SELECT 'row' AS kind, agent_id, log_seq, make_timestamptz(CAST(unified_time AS BIGINT) * 1000) AS event_time {_TIMED}
 UNION ALL
-SELECT DISTINCT 'timer', agent_id, CAST(NULL AS BIGINT), make_timestamp((CAST(unified_time AS BIGINT) + 2) * 1000) {_TIMED}
+SELECT DISTINCT 'timer', agent_id, CAST(NULL AS BIGINT), make_timestamptz((CAST(unified_time AS BIGINT) + 2) * 1000) {_TIMED}
 """
 
 
@@ -446,9 +446,9 @@ def clock_timers(spark: SparkSession, folder: str, delay_ms: int = 10_000) -> Da
 
 
 CLOCK_TIMERS_SQL = """
-SELECT 'row' AS kind, agent_id, log_seq, make_timestamp(epoch_us(arrival_ts)) AS at FROM process_logs WHERE agent_id IS NOT NULL
+SELECT 'row' AS kind, agent_id, log_seq, make_timestamptz(epoch_us(arrival_ts)) AS at FROM process_logs WHERE agent_id IS NOT NULL
 UNION ALL
-SELECT DISTINCT 'timer', agent_id, CAST(NULL AS BIGINT), make_timestamp(epoch_us(arrival_ts) + 10000000) FROM process_logs WHERE agent_id IS NOT NULL
+SELECT DISTINCT 'timer', agent_id, CAST(NULL AS BIGINT), make_timestamptz(epoch_us(arrival_ts) + 10000000) FROM process_logs WHERE agent_id IS NOT NULL
 """
 
 
@@ -472,7 +472,7 @@ def late_arrival_report(spark: SparkSession, folder: str, delay_ms: int = 2000)
 
 LATE_ARRIVAL_REPORT_SQL = f"""
 WITH a AS ({WATERMARK_AUDIT_SQL})
-SELECT make_timestamp(CAST(floor(epoch_us(arrival_ts) / 3600000000) AS BIGINT) * 3600000000) AS arrival_hour,
+SELECT make_timestamptz(CAST(floor(epoch_us(arrival_ts) / 3600000000) AS BIGINT) * 3600000000) AS arrival_hour,
        count(*) AS n, count(*) FILTER (WHERE is_late) AS late,
        max(epoch_ms(watermark) - epoch_ms(event_time)) FILTER (WHERE is_late) AS max_behind_ms
 FROM a GROUP BY 1

@@ -82,7 +82,7 @@ PAYMENT_RECONCILE_PARITY_SQL = """
 WITH p AS (SELECT order_id, ts FROM payments WHERE source IN ('client', 'platform')),
 d AS (SELECT DISTINCT order_id, epoch_us(ts) + 500000 AS dl FROM p),
 b AS (SELECT order_id, dl, lag(dl) OVER (PARTITION BY order_id ORDER BY dl) AS prev FROM d)
-SELECT b.order_id, make_timestamp(b.dl) AS deadline FROM b JOIN p ON p.order_id = b.order_id
+SELECT b.order_id, make_timestamptz(b.dl) AS deadline FROM b JOIN p ON p.order_id = b.order_id
   AND epoch_us(p.ts) <= b.dl AND (b.prev IS NULL OR epoch_us(p.ts) > b.prev)
 GROUP BY b.order_id, b.dl HAVING count(*) % 2 = 1
 """
@@ -160,12 +160,12 @@ def log_switch_gate_marked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LOG_SWITCH_GATE_MARKED_SQL = f"""
-SELECT false AS is_marker, log_seq, agent_id, activity, make_timestamp(CAST(unified_time AS BIGINT) * 1000) AS event_time,
+SELECT false AS is_marker, log_seq, agent_id, activity, make_timestamptz(CAST(unified_time AS BIGINT) * 1000) AS event_time,
        CAST(NULL AS BIGINT) AS change_id, CAST(NULL AS BOOLEAN) AS is_open
 FROM process_logs p WHERE agent_id IS NOT NULL AND unified_time IS NOT NULL
-  AND coalesce({_SWITCH_STATE_SQL.format(t='make_timestamp(CAST(p.unified_time AS BIGINT) * 1000)::TIMESTAMPTZ')}, true)
+  AND coalesce({_SWITCH_STATE_SQL.format(t='make_timestamptz(CAST(p.unified_time AS BIGINT) * 1000)::TIMESTAMPTZ')}, true)
 UNION ALL
-SELECT true, NULL, NULL, NULL, make_timestamp(epoch_us(ts)), change_id, is_open FROM switch_changes
+SELECT true, NULL, NULL, NULL, make_timestamptz(epoch_us(ts)), change_id, is_open FROM switch_changes
 """
 
 
