@@ -1,6 +1,6 @@
 """Gap-based sessions that split hot keys by time.
 
-Sessions are first built inside each (key, time bucket) with Spark's ``session_window``
+Sessions are first built inside each (key, hour by default) with Spark's ``session_window``
 (sort-based, so a bucket never needs to fit in memory), then the resulting micro-sessions -
 far fewer than rows - are merged across bucket edges per key: a micro-session starts a new
 session only when it begins after the end of everything before it.  A session ends at its
@@ -25,7 +25,7 @@ def sessionize(
     ts: str,
     gap: str,
     gap_us: int,
-    width_us: int = 86_400_000_000,
+    width_us: int = 3_600_000_000,
 ) -> DataFrame:
     """One row per session: ``keys``, ``session_start``, ``session_end`` and ``n`` rows."""
     keys = list(keys)
