@@ -43,13 +43,16 @@ def distinct_messages(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
     return stream.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(messages.POSITION)
 
 
-def ingest_writer(typed_path: str, reject_path: str, fail_on_reject: bool = False):
+def ingest_writer(typed_path: str, reject_path: str, fail_on_reject: bool = False, raw_path: str | None = None):
     """``foreachBatch`` function decoding each micro-batch once and writing typed rows and
-    rejects to their own tables (``batch=<id>`` folders, overwritten on replay)."""
+    rejects to their own tables (``batch=<id>`` folders, overwritten on replay); with
+    ``raw_path`` the undecoded values are kept as well."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if raw_path is not None:
+                messages.raw_values(batch).write.mode("overwrite").parquet(f"{raw_path}/batch={batch_id}")
             messages.decode_logs(batch, fail_on_reject).write.mode("overwrite").parquet(f"{typed_path}/batch={batch_id}")
             messages.rejects(batch).write.mode("overwrite").parquet(f"{reject_path}/batch={batch_id}")
         finally:
