@@ -234,3 +234,18 @@ def test_window_top_n_ties(spark):
     assert top == [(1, "c"), (2, "a"), (3, "b")]
     asc = ranking.ranking_ascending(counts.withColumn("window_end", F.lit(ms(1))), "agent_id").first().ranking
     assert [(e.agent_id, e.n) for e in asc] == [("d", 1), ("a", 2), ("b", 2), ("c", 5)]
+
+
+def test_log_decoding_and_rejects(spark):
+    from tidemark.sources import messages
+
+    # made-up bus messages, including broken ones, for the test
+    values = ['{"Activity":"x","activity":"y"}', '{"ACTIVITY":"z"}', '{"activity":"\\u00e9","unified_time":"12.5"}',
+              '{"activity":"a","unified_time":1.5e3,"tags":["p"],"n":1}', '{"activity":null,"pguid":5}',
+              '[{"activity":"q"}]', '{"activity":"tr', 'plain text', '', None, '"str"']
+    df = spark.createDataFrame([("t", 0, i, None, v, None) for i, v in enumerate(values)],
+                               "topic string, kafka_partition int, msg_offset long, msg_key string, value string, msg_ts timestamp")
+    typed = {r.msg_offset: (r.activity, r.unified_time, r.process_global_uid) for r in messages.decode_logs(df).collect()}
+    assert typed == {0: ("y", None, None), 1: (None, None, None), 2: ("é", Decimal(13), None),
+                     3: ("a", Decimal(1500), None), 4: (None, None, "5")}
+    assert sorted(r.msg_offset for r in messages.rejects(df).collect()) == [5, 6, 7, 8, 9, 10]
