@@ -477,3 +477,14 @@ SELECT make_timestamptz(CAST(floor(epoch_us(arrival_ts) / 3600000000) AS BIGINT)
        max(epoch_ms(watermark) - epoch_ms(event_time)) FILTER (WHERE is_late) AS max_behind_ms
 FROM a GROUP BY 1
 """
+
+
+BUCKET_KEY_SQL = """
+WITH t AS (SELECT log_seq, agent_id,
+  CASE WHEN regexp_full_match(agent_id, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+       THEN TRY_CAST(agent_id AS DOUBLE) * 3.0 END AS x FROM process_logs)
+SELECT log_seq, agent_id,
+  CAST(CASE WHEN x IS NULL THEN NULL WHEN x >= 2147483647 THEN 2147483647 WHEN x <= -2147483648 THEN -2147483648
+            ELSE trunc(x) END AS INTEGER) AS bucket
+FROM t
+"""
