@@ -148,3 +148,18 @@ def test_latest_by_source_matches_loop(spark, rows):
             if s is not None:
                 latest[s] = p
             assert got[i] == latest
+
+
+@SETTINGS
+@given(st.lists(st.tuples(small_keys, times, st.one_of(st.none(), st.integers(-50, 50))), min_size=1, max_size=40))
+def test_running_sum_matches_loop(spark, rows):
+    from tidemark.functions.scan import running_sum
+
+    df = spark.createDataFrame([(i, k, ms(t), v) for i, (k, t, v) in enumerate(rows)], "i long, k string, ts timestamp, v long")
+    got = {r.i: r.s for r in running_sum(df, ["k"], F.col("v"), ["ts", "i"], time_bucket("ts", WIDTH_US), "s").collect()}
+    for k in {r[0] for r in rows}:
+        total = None
+        for t, i, v in sorted((t, i, v) for i, (kk, t, v) in enumerate(rows) if kk == k):
+            if v is not None:
+                total = v if total is None else total + v
+            assert got[i] == total

@@ -74,3 +74,42 @@ def running_max(
         .withColumn(name, F.greatest(F.col("_scan_carry"), F.col("_scan_in")))
         .drop("_scan_b", "_scan_v", "_scan_in", "_scan_carry")
     )
+
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    order: Sequence[Column | str],
+    bucket: Column,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to this one in ``order``
+    (nulls ignored; null while every value so far is null).  Use an exact type (integer or
+    decimal) so the result does not depend on how rows are grouped."""
+    keys = list(keys)
+    b = df.withColumn("_scan_b", bucket).withColumn("_scan_v", value)
+    per_bucket = b.groupBy(*keys, "_scan_b").agg(F.sum("_scan_v").alias("_scan_s"))
+    before = Window.partitionBy(*keys).orderBy("_scan_b").rowsBetween(_UNB, -1)
+    carry = per_bucket.select(*keys, "_scan_b", F.sum("_scan_s").over(before).alias("_scan_carry"))
+    inner = Window.partitionBy(*keys, "_scan_b").orderBy(*order).rowsBetween(_UNB, 0)
+    total = F.when(
+        F.col("_scan_carry").isNull() & F.col("_scan_in").isNull(), F.lit(None)
+    ).otherwise(F.coalesce(F.col("_scan_carry"), F.lit(0)) + F.coalesce(F.col("_scan_in"), F.lit(0)))
+    return (
+        b.withColumn("_scan_in", F.sum("_scan_v").over(inner))
+        .join(carry, [*keys, "_scan_b"])
+        .withColumn(name, total)
+        .drop("_scan_b", "_scan_v", "_scan_in", "_scan_carry")
+    )
+
+
+def first_row_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    """Add, for every row, the values of ``columns`` (output name -> input column) taken
+    from the key's first row in ``order``: a partial-aggregated ``min_by`` joined back."""
+    keys = list(keys)
+    rank = F.struct(*[F.col(c) for c in order])
+    firsts = df.groupBy(*keys).agg(
+        *[F.min_by(F.col(src), rank).alias(out) for out, src in columns.items()]
+    )
+    return df.join(firsts, keys)

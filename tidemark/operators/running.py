@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import epoch_micros, time_bucket
-from tidemark.functions.scan import running_count, running_max
+from tidemark.functions.scan import first_row_values, running_count, running_max, running_sum
 
 _UNB = Window.unboundedPreceding
 HOUR_US = 3_600_000_000
@@ -81,6 +81,21 @@ def running_state(
     )
 
 
+def running_reduce(
+    df: DataFrame, key: str, ts: str, tiebreak: str, payment: str = "payment", source: str = "source", done: str = "done",
+    width_us: int = HOUR_US,
+) -> DataFrame:
+    """Per row: the key's exact payment sum so far, the first row's source and done flag, and
+    the largest time so far.  All three are prefix-scannable, so they run as two-level scans
+    over time buckets and never put a hot key's history into one window."""
+    bucket = time_bucket(ts, width_us)
+    cents = F.col(payment).cast("decimal(18,2)")
+    summed = running_sum(df, [key], cents, [ts, tiebreak], bucket, "_sum")
+    maxed = running_max(summed, [key], F.col(ts), [ts, tiebreak], time_bucket(ts, width_us), "max_ts")
+    firsts = first_row_values(maxed, [key], [ts, tiebreak], {"first_source": source, "first_done": done})
+    return firsts.withColumn("payment_sum", F.col("_sum").cast("double")).drop("_sum")
+
+
 def running_max_compare(
     left: DataFrame, right: DataFrame, ts: str, seq: str, value: str, factor: int = 100, start: int = 0,
     width_us: int = HOUR_US,

@@ -215,7 +215,7 @@ def running_latest_by(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_reduce(spark: SparkSession, folder: str) -> DataFrame:
-    return payment_state(spark, folder).select(
+    return running.running_reduce(payments(spark, folder), "order_id", "ts", "pay_id").select(
         "pay_id", "order_id", "payment_sum", F.col("first_source").alias("source"), F.col("first_done").alias("done"), "max_ts"
     )
 
