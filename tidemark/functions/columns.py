@@ -6,10 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_MS = 1000
-MICROS_PER_SECOND = 1_000_000
-
-
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -68,11 +64,6 @@ def clamp_to_int(c: Column) -> Column:
     )
 
 
-def money_sum(c: str | Column) -> Column:
-    """Sum of two-decimal amounts, exact and independent of row order, returned as double."""
-    return F.sum(col_of(c).cast("decimal(18,2)")).cast("double")
-
-
 def concat_in_order(items: Column, value_field: str) -> Column:
     """Join the ``value_field`` strings of an array of structs, sorted by the struct's leading
     fields, with no separator; null values contribute nothing."""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import concat_in_order, duration_us, time_bucket
+from tidemark.functions.columns import concat_in_order, duration_us
 from tidemark.functions.scan import running_count
 from tidemark.functions.sessions import sessionize
 
@@ -222,7 +222,3 @@ def emit_every_n(windowed: DataFrame, keys: Sequence[str], ts: str, tiebreak: st
         .where(F.col("row_k") % every == 0)
         .select(*keys, "window_start", "row_k", "activities")
     )
-
-
-def hour_bucket(ts: str) -> Column:
-    return time_bucket(ts, 3_600_000_000)

@@ -21,7 +21,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         if isinstance(f.dataType, T.TimestampNTZType)
     }
     return df.withColumns(fixes) if fixes else df
-
-
-def table_schema(spark: SparkSession, folder: str, name: str) -> T.StructType:
-    return read_table(spark, folder, name).schema
