@@ -3,7 +3,7 @@ windows, triggers, timers and clocks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import event_time_from_millis, time_bucket
@@ -488,3 +488,24 @@ SELECT log_seq, agent_id,
             ELSE trunc(x) END AS INTEGER) AS bucket
 FROM t
 """
+
+
+def session_top_agents(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Per UTC day of session start, the ``n`` event-time sessions (2 s gap) with the most
+    rows; ties by agent_id, then session start."""
+    sessions = session_event(spark, folder).withColumn("day_start", F.window("session_start", "1 day").start)
+    w = Window.partitionBy("day_start").orderBy(F.col("n").desc(), "agent_id", "session_start")
+    return (
+        sessions.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= n)
+        .select("day_start", "rank", "agent_id", "session_start", "session_end", "n")
+    )
+
+
+SESSION_TOP_AGENTS_SQL = f"""
+WITH s AS ({SESSION_EVENT_SQL}),
+d AS (SELECT make_timestamptz(CAST(floor(epoch_us(session_start) / 86400000000) AS BIGINT) * 86400000000) AS day_start, * FROM s),
+r AS (SELECT day_start, CAST(row_number() OVER (PARTITION BY day_start ORDER BY n DESC, agent_id, session_start) AS INTEGER) AS rank,
+             agent_id, session_start, session_end, n FROM d)
+SELECT * FROM r WHERE rank <= 3
+"""
