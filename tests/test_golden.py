@@ -249,3 +249,12 @@ def test_log_decoding_and_rejects(spark):
     assert typed == {0: ("y", None, None), 1: (None, None, None), 2: ("é", Decimal(13), None),
                      3: ("a", Decimal(1500), None), 4: (None, None, "5")}
     assert sorted(r.msg_offset for r in messages.rejects(df).collect()) == [5, 6, 7, 8, 9, 10]
+
+
+def test_running_word_count_is_independent_of_bucket_size(spark, data_dir):
+    from tidemark.plans import text as text_jobs
+
+    tokens = text.tokenize(text_jobs.lines(spark, f"{data_dir}/sf0.001"))
+    fine = text.word_count_running(tokens, lines_per_bucket=2).collect()
+    coarse = text.word_count_running(tokens).collect()
+    assert sorted(map(tuple, fine)) == sorted(map(tuple, coarse))
