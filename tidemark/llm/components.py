@@ -14,7 +14,8 @@ def _state(links: DataFrame) -> tuple:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node in ``links(a, b)``: the smallest node of its component.
+    """``(node, root)`` for the nodes in ``links(a, b)``: the smallest node of each one's component.
+    The roots themselves have no row.
 
     Links are rewired in rounds until each node points at its root: first every node hands its
     larger neighbours to its smallest one, then its smaller ones.  Rounds grow with the logarithm
