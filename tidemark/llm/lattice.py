@@ -228,11 +228,15 @@ def score_texts(docs: DataFrame, held_out: Column, model_file: str, rounds: int
     added = "n_tokens long, n_known long, base double, score double, rare array<long>"
     source = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     part = map_texts(source, added, start)
-    keys = ["row", "doc_id", "n_tokens", "n_known", "base", "score"]
-    # Texts without rare words get a key of their own, which spreads them over the join.
-    rare = part.select(*keys, F.explode_outer("rare").alias("word")).withColumn("word", F.coalesce("word", "row"))
+    # A text's own figures travel with its first rare word only.  Texts without rare words get a key
+    # of their own, which spreads them over the join.
+    own = ("doc_id", "n_tokens", "n_known", "base", "score")
+    rare = part.select("row", *own, F.posexplode_outer("rare").alias("at", "word")).select(
+        "row", F.coalesce("word", "row").alias("word"), *(F.when(F.coalesce("at", F.lit(0)) == 0, F.col(c)).alias(c) for c in own)
+    )
     rest = scored.where(~often).select("word", *(F.col(c).alias(f"rare_{c}") for c in ("count", "base", "score")))
-    total = rare.join(rest, "word", "left").groupBy(*keys).agg(
+    total = rare.join(rest, "word", "left").groupBy("row").agg(
+        *(F.max(c).alias(c) for c in own),
         F.count_if(F.col("rare_count") > 0).alias("rare_known"),
         F.coalesce(F.sum("rare_base"), F.lit(0.0)).alias("rare_base"),
         F.coalesce(F.sum("rare_score"), F.lit(0.0)).alias("rare_score"),
