@@ -90,8 +90,7 @@ def fit(docs: DataFrame, labels: DataFrame, fold: tuple[int, int], label: str =
         sample.select("doc_id", "label", "text", order.alias("order"))
         .groupBy(F.lit(0).alias("model"))
         .applyInArrow(learn, "at long, weight double")
-        .orderBy("at")
-        .collect()
+        .collect()  # by rising coordinate, as learned
     )
     at = np.array([r["at"] for r in rows], np.int64)
     weight = np.array([r["weight"] for r in rows])
