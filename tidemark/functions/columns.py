@@ -6,15 +6,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_MILLIS = (2**63 - 1) // 1000  # timestamps count microseconds in a long
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def event_time_from_millis(c: str | Column) -> Column:
-    """Epoch milliseconds (any integral or decimal type) to a timestamp; null stays null.
+    """Epoch milliseconds (any integral or decimal type) to a timestamp; null stays null, and a
+    value beyond the range of timestamps gives null.
 
     Values written in seconds by mistake simply land in 1970."""
-    return F.timestamp_millis(col_of(c).try_cast("bigint"))
+    millis = col_of(c).try_cast("bigint")
+    return F.timestamp_millis(F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), millis))
 
 
 def epoch_micros(c: str | Column) -> Column:
@@ -36,7 +41,7 @@ def java_split_tokens(c: str | Column) -> Column:
     Leading and inner empty tokens are kept and trailing empty tokens dropped: an empty line
     gives one empty token and a line of only spaces gives none."""
     line = col_of(c)
-    rtrimmed = F.regexp_replace(line, " +$", "")
+    rtrimmed = F.rtrim(line)  # removes U+0020 only
     return (
         F.when(line == F.lit(""), F.array(F.lit("")))
         .when(rtrimmed == F.lit(""), F.array().cast("array<string>"))
@@ -45,7 +50,7 @@ def java_split_tokens(c: str | Column) -> Column:
 
 
 # A decimal number as text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_decimal_number(c: str | Column) -> Column:

@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 _UNB = Window.unboundedPreceding
 
 
+def _bucket_key(keys: Sequence[str], bucket: Column) -> Column:
+    """Keys and bucket as one value.  A struct with null fields equals another with the same ones, so
+    that rows with a null key or time stay in joins on it."""
+    return F.struct(*(F.col(k).alias(f"k{i}") for i, k in enumerate(keys)), bucket.alias("bucket"))
+
+
+def _keys_of(keys: Sequence[str]) -> list[Column]:
+    return [F.col(f"_scan_b.k{i}") for i in range(len(keys))]
+
+
 def running_count(
     df: DataFrame,
     keys: Sequence[str],
@@ -34,16 +44,16 @@ def running_count(
 
     Rows tied on the whole order (exact copies) get consecutive positions."""
     keys = list(keys)
-    b = df.withColumn("_scan_b", bucket)
-    per_bucket = b.groupBy(*keys, "_scan_b").agg(F.count(F.lit(1)).alias("_scan_c"))
-    before = Window.partitionBy(*keys).orderBy("_scan_b").rowsBetween(_UNB, -1)
+    b = df.withColumn("_scan_b", _bucket_key(keys, bucket))
+    per_bucket = b.groupBy("_scan_b").agg(F.count(F.lit(1)).alias("_scan_c"))
+    before = Window.partitionBy(*_keys_of(keys)).orderBy("_scan_b").rowsBetween(_UNB, -1)
     offsets = per_bucket.select(
-        *keys, "_scan_b", F.coalesce(F.sum("_scan_c").over(before), F.lit(0)).alias("_scan_off")
+        "_scan_b", F.coalesce(F.sum("_scan_c").over(before), F.lit(0)).alias("_scan_off")
     )
-    inner = Window.partitionBy(*keys, "_scan_b").orderBy(*order)
+    inner = Window.partitionBy("_scan_b").orderBy(*order)
     return (
         b.withColumn("_scan_rn", F.row_number().over(inner))
-        .join(offsets, [*keys, "_scan_b"])
+        .join(offsets, "_scan_b")
         .withColumn(name, (F.col("_scan_off") + F.col("_scan_rn")).cast("bigint"))
         .drop("_scan_b", "_scan_rn", "_scan_off")
     )
@@ -62,15 +72,15 @@ def running_max(
     (or strictly before it when ``include_current`` is false).  ``keys`` may be empty for one
     global order; the carry-in table then has one row per bucket."""
     keys = list(keys)
-    b = df.withColumn("_scan_b", bucket).withColumn("_scan_v", value)
-    per_bucket = b.groupBy(*keys, "_scan_b").agg(F.max("_scan_v").alias("_scan_m"))
-    before = Window.partitionBy(*keys).orderBy("_scan_b").rowsBetween(_UNB, -1)
-    carry = per_bucket.select(*keys, "_scan_b", F.max("_scan_m").over(before).alias("_scan_carry"))
+    b = df.withColumn("_scan_b", _bucket_key(keys, bucket)).withColumn("_scan_v", value)
+    per_bucket = b.groupBy("_scan_b").agg(F.max("_scan_v").alias("_scan_m"))
+    before = Window.partitionBy(*_keys_of(keys)).orderBy("_scan_b").rowsBetween(_UNB, -1)
+    carry = per_bucket.select("_scan_b", F.max("_scan_m").over(before).alias("_scan_carry"))
     upto = 0 if include_current else -1
-    inner = Window.partitionBy(*keys, "_scan_b").orderBy(*order).rowsBetween(_UNB, upto)
+    inner = Window.partitionBy("_scan_b").orderBy(*order).rowsBetween(_UNB, upto)
     return (
         b.withColumn("_scan_in", F.max("_scan_v").over(inner))
-        .join(carry, [*keys, "_scan_b"])
+        .join(carry, "_scan_b")
         .withColumn(name, F.greatest(F.col("_scan_carry"), F.col("_scan_in")))
         .drop("_scan_b", "_scan_v", "_scan_in", "_scan_carry")
     )
@@ -88,17 +98,17 @@ def running_sum(
     (nulls ignored; null while every value so far is null).  Use an exact type (integer or
     decimal) so the result does not depend on how rows are grouped."""
     keys = list(keys)
-    b = df.withColumn("_scan_b", bucket).withColumn("_scan_v", value)
-    per_bucket = b.groupBy(*keys, "_scan_b").agg(F.sum("_scan_v").alias("_scan_s"))
-    before = Window.partitionBy(*keys).orderBy("_scan_b").rowsBetween(_UNB, -1)
-    carry = per_bucket.select(*keys, "_scan_b", F.sum("_scan_s").over(before).alias("_scan_carry"))
-    inner = Window.partitionBy(*keys, "_scan_b").orderBy(*order).rowsBetween(_UNB, 0)
+    b = df.withColumn("_scan_b", _bucket_key(keys, bucket)).withColumn("_scan_v", value)
+    per_bucket = b.groupBy("_scan_b").agg(F.sum("_scan_v").alias("_scan_s"))
+    before = Window.partitionBy(*_keys_of(keys)).orderBy("_scan_b").rowsBetween(_UNB, -1)
+    carry = per_bucket.select("_scan_b", F.sum("_scan_s").over(before).alias("_scan_carry"))
+    inner = Window.partitionBy("_scan_b").orderBy(*order).rowsBetween(_UNB, 0)
     total = F.when(
         F.col("_scan_carry").isNull() & F.col("_scan_in").isNull(), F.lit(None)
     ).otherwise(F.coalesce(F.col("_scan_carry"), F.lit(0)) + F.coalesce(F.col("_scan_in"), F.lit(0)))
     return (
         b.withColumn("_scan_in", F.sum("_scan_v").over(inner))
-        .join(carry, [*keys, "_scan_b"])
+        .join(carry, "_scan_b")
         .withColumn(name, total)
         .drop("_scan_b", "_scan_v", "_scan_in", "_scan_carry")
     )
@@ -109,7 +119,8 @@ def first_row_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], c
     from the key's first row in ``order``: a partial-aggregated ``min_by`` joined back."""
     keys = list(keys)
     rank = F.struct(*[F.col(c) for c in order])
-    firsts = df.groupBy(*keys).agg(
+    keyed = df.withColumn("_scan_k", F.struct(*keys))  # null keys are equal inside a struct
+    firsts = keyed.groupBy("_scan_k").agg(
         *[F.min_by(F.col(src), rank).alias(out) for out, src in columns.items()]
     )
-    return df.join(firsts, keys)
+    return keyed.join(firsts, "_scan_k").drop("_scan_k")

@@ -31,13 +31,12 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequence[s
     """Subscribe to ``topics`` as a stream, with Kafka's columns renamed to ours.
 
     ``earliest`` reads every retained message; ``latest`` starts at the end when the query has
-    no checkpoint (afterwards the checkpoint decides)."""
+    no checkpoint (afterwards the checkpoint decides).  Messages that expired unread fail it."""
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
         .load()
     )
     return as_messages(raw)
@@ -67,15 +66,23 @@ def raw_values(messages: DataFrame) -> DataFrame:
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField(src, T.StringType()) for src, _ in LOG_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
-    )
-    parsed = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return messages.withColumn("_j", parsed)
+    """Add ``_j``, the wanted fields of a value that is exactly one JSON object, else null.
+
+    The parser stops behind the first complete value, so the text is parsed as the only element of
+    an array, where anything after it is an error or a second element."""
+    fields = T.StructType([T.StructField(src, T.StringType()) for src, _ in LOG_FIELDS])
+    schema = T.StructType([T.StructField("r", T.ArrayType(fields)), T.StructField(_CORRUPT, T.StringType())])
+    options = {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+    }
+    parsed = F.from_json(F.concat(F.lit('{"r":['), F.col("value"), F.lit("]}")), schema, options)
+    one = F.col("_p.r").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & (F.size("_p.r") == 1)
+    return messages.withColumn("_p", parsed).withColumn("_j", F.when(one, F.get("_p.r", F.lit(0)))).drop("_p")
 
 
 def _is_object(decoded: DataFrame):
-    return F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    return F.col("_j").isNotNull()
 
 
 def decode_logs(messages: DataFrame, fail_on_reject: bool = False) -> DataFrame:
@@ -99,7 +106,7 @@ def decode_logs(messages: DataFrame, fail_on_reject: bool = False) -> DataFrame:
 def rejects(messages: DataFrame) -> DataFrame:
     """Messages whose value is null, empty, not JSON, truncated, or JSON but not an object."""
     d = _decoded(messages)
-    return d.where(~_is_object(d) | F.col("_j").isNull()).select(*POSITION, F.col("value").alias("raw_value"))
+    return d.where(~_is_object(d)).select(*POSITION, F.col("value").alias("raw_value"))
 
 
 def publishable(df: DataFrame, value: str) -> DataFrame:

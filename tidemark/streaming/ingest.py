@@ -37,19 +37,29 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema) ->
     return rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "_batch")
 
 
-def distinct_messages(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered messages, keeping per-position state only within ``delay`` of the
-    broker time."""
-    return stream.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(messages.POSITION)
+def new_messages(batch: DataFrame, batch_id: int, *written: str) -> DataFrame:
+    """The batch's messages without copies of each other or of messages that earlier batches wrote.
+
+    However late a partition is, only copies are removed.  Offsets rise over time, so the range of
+    the batch's offsets limits which of the written files are read."""
+    distinct = messages.distinct_messages(batch)
+    if not batch_id:
+        return distinct
+    low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    for path in written:
+        earlier = batch.sparkSession.read.parquet(path).where(F.col("batch") < batch_id)
+        known = earlier.where(F.col("msg_offset").between(F.lit(low), F.lit(high))).select(*messages.POSITION)
+        distinct = distinct.join(known, messages.POSITION, "left_anti").select(*batch.columns)
+    return distinct
 
 
 def ingest_writer(typed_path: str, reject_path: str, fail_on_reject: bool = False, raw_path: str | None = None):
     """``foreachBatch`` function decoding each micro-batch once and writing typed rows and
     rejects to their own tables (``batch=<id>`` folders, overwritten on replay); with
-    ``raw_path`` the undecoded values are kept as well."""
+    ``raw_path`` the undecoded values are kept as well.  A message delivered again is written once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = new_messages(batch, batch_id, typed_path, reject_path).persist()
         try:
             if raw_path is not None:
                 messages.raw_values(batch).write.mode("overwrite").parquet(f"{raw_path}/batch={batch_id}")
