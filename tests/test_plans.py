@@ -33,3 +33,9 @@ def test_filter_and_projection_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(activity), EqualTo(activity,process_create)]" in plan
     projected = plan_of(logs.project_fields(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<log_seq:bigint,activity:string,unified_time:decimal(38,0),agent_id:string>" in projected
+
+
+@pytest.mark.parametrize("job", [payments.switch_gate, payments.log_switch_gate_marked], ids=lambda j: j.__name__)
+def test_the_global_switch_shuffles_only_its_own_changes(spark, data_dir, job):
+    plan = plan_of(job(spark, f"{data_dir}/sf0.001"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

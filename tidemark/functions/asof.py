@@ -12,7 +12,10 @@ whole history runs in one task.  Instead time is cut into epoch-aligned buckets:
 * the carry-in joins back on (key, bucket) and fills rows with no change earlier in their
   own bucket.
 
-With no keys the rule is global, and the summary has one row per bucket.
+With no keys the rule is global.  Its changes become a table with one row per bucket of time,
+holding the state at the bucket's start and the changes inside it.  Data rows look their state up
+in the row of their bucket, so a large table is not shuffled when Spark finds the rules small
+enough to broadcast.
 """
 
 from __future__ import annotations
@@ -55,6 +58,10 @@ def asof_state(
         F.col(state).alias("_as_state"),
     ).withColumn("_as_b", time_bucket("_as_t", width_us))
 
+    fallback = default if default is not None else F.lit(None).cast(state_type)
+    if not data_keys:
+        return _global_state(data, ch, data_ts, name, fallback, width_us)
+
     d = data.withColumn("_as_t", F.col(data_ts)).withColumn("_as_b", time_bucket("_as_t", width_us))
 
     # 1. latest change within the row's own bucket
@@ -86,9 +93,36 @@ def asof_state(
         .select(*data_keys, "_as_b", "_as_carry")
     )
 
-    fallback = default if default is not None else F.lit(None).cast(state_type)
     return (
         rows.join(carry, [*data_keys, "_as_b"], "left")
         .withColumn(name, F.coalesce(F.col("_as_in"), F.col("_as_carry"), fallback))
         .select(*data.columns, name)
     )
+
+
+def _global_state(data: DataFrame, changes: DataFrame, ts: str, name: str, default: Column, width_us: int) -> DataFrame:
+    """``asof_state`` for a rule without keys."""
+    changes = changes.where(F.col("_as_b").isNotNull())
+    last = changes.agg(F.max("_as_b")).first()[0]
+    if last is None:
+        return data.withColumn(name, default)
+    in_time = Window.orderBy("_as_b")  # one small row per bucket with changes
+    entry = F.struct("_as_t", "_as_ord", "_as_state")
+    buckets = (
+        changes.groupBy("_as_b")
+        .agg(F.array_sort(F.collect_list(entry)).alias("_as_changes"))
+        .withColumn("_as_carry", F.lag(F.element_at("_as_changes", -1)["_as_state"]).over(in_time))
+        .withColumn("_as_next", F.coalesce(F.lead("_as_b").over(in_time), F.lit(last + 2)))
+    )
+    # Buckets without changes, and one for all later time, repeat the state that they start with.
+    each = buckets.select("*", F.explode(F.sequence("_as_b", F.col("_as_next") - 1)).alias("_as_at"))
+    own = F.col("_as_at") == F.col("_as_b")
+    rule = each.select(
+        "_as_at",
+        F.when(own, F.col("_as_carry")).otherwise(F.element_at("_as_changes", -1)["_as_state"]).alias("_as_carry"),
+        F.when(own, F.col("_as_changes")).alias("_as_changes"),
+    )
+    due = F.filter("_as_changes", lambda c: c["_as_t"] <= F.col(ts))
+    state = F.coalesce(F.get(due, F.size(due) - 1)["_as_state"], F.col("_as_carry"), default)
+    place = F.least(time_bucket(ts, width_us), F.lit(last + 1))
+    return data.withColumn("_as_at", place).join(rule, "_as_at", "left").withColumn(name, state).select(*data.columns, name)

@@ -16,12 +16,11 @@ from tidemark.functions.asof import asof_state
 def switch_state(
     df: DataFrame, switches: DataFrame, ts: str, name: str = "_open",
     switch_ts: str = "ts", is_open: str = "is_open", change_id: str = "change_id", default_open: bool = True,
-    width_us: int = 60_000_000,
+    width_us: int = 3_600_000_000,
 ) -> DataFrame:
     """Add ``name``: whether the global switch is open at the row's time.
 
-    The switch has no key, so rows are spread by time alone: one-minute buckets keep each
-    task small, and the carry-in table has one row per minute."""
+    Rows look the state up in a table with one row per hour between changes."""
     return asof_state(
         df, switches, ts, switch_ts, is_open, name,
         change_order=[change_id], default=F.lit(default_open), width_us=width_us,

@@ -40,10 +40,7 @@ def running_state(
     ``n`` (rows so far), ``history`` (their times), ``ttl_history`` (times whose entry is
     younger than ``ttl_ms`` at this row), ``latest`` (last payment per source), ``payment_sum``
     (exact two-decimal sum), ``first_source``/``first_done`` (of the key's first row),
-    ``max_ts`` and ``sources`` (non-null sources in order).
-
-    ``sources`` lists the source values that may appear as map keys; when omitted it is
-    derived from the data with one small distinct aggregation."""
+    ``max_ts`` and ``sources`` (non-null sources in order)."""
     order = [F.col(ts), F.col(tiebreak)]
     w = Window.partitionBy(key).orderBy(*order).rowsBetween(_UNB, 0)
     hour = time_bucket(ts, HOUR_US)
@@ -86,13 +83,12 @@ def running_reduce(
     width_us: int = HOUR_US,
 ) -> DataFrame:
     """Per row: the key's exact payment sum so far, the first row's source and done flag, and
-    the largest time so far.  All three are prefix-scannable, so they run as two-level scans
-    over time buckets and never put a hot key's history into one window."""
+    the largest time so far, which is the row's own since rows are ordered by time.  The sum is a
+    two-level scan over time buckets, so a hot key's history is never in one window."""
     bucket = time_bucket(ts, width_us)
     cents = F.col(payment).cast("decimal(18,2)")
     summed = running_sum(df, [key], cents, [ts, tiebreak], bucket, "_sum")
-    maxed = running_max(summed, [key], F.col(ts), [ts, tiebreak], time_bucket(ts, width_us), "max_ts")
-    firsts = first_row_values(maxed, [key], [ts, tiebreak], {"first_source": source, "first_done": done})
+    firsts = first_row_values(summed.withColumn("max_ts", F.col(ts)), [key], [ts, tiebreak], {"first_source": source, "first_done": done})
     return firsts.withColumn("payment_sum", F.col("_sum").cast("double")).drop("_sum")
 
 

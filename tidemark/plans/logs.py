@@ -509,3 +509,36 @@ r AS (SELECT day_start, CAST(row_number() OVER (PARTITION BY day_start ORDER BY
              agent_id, session_start, session_end, n FROM d)
 SELECT * FROM r WHERE rank <= 3
 """
+
+
+# ---------------------------------------------------------------- processes
+
+FIRST_MS, LAST_MS = 10**12, 253_402_300_799_999  # below are clocks in seconds; the last is the end of 9999
+
+
+def process_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each process ran and for how long, from its create and exit records, with the agent of
+    its earliest record.  Processes without a create or an exit are listed too."""
+    rows = logs(spark, folder).where(F.col("process_global_uid").isNotNull())
+    millis = F.col("unified_time")
+    at = event_time_from_millis(F.when(millis.between(FIRST_MS, LAST_MS), millis))
+    # Copies change neither the bounds nor the earliest record, so only the count removes them.
+    found = rows.groupBy("process_global_uid").agg(
+        F.min_by("agent_id", F.when(F.col("agent_id").isNotNull(), F.col("log_seq"))).alias("agent_id"),
+        F.min(F.when(F.col("activity") == "process_create", at)).alias("started_at"),
+        F.max(F.when(F.col("activity") == "process_exit", at)).alias("ended_at"),
+        F.count_distinct("log_seq").alias("n"),
+    )
+    duration = F.unix_millis("ended_at") - F.unix_millis("started_at")
+    return found.select("process_global_uid", "agent_id", "started_at", "ended_at", duration.alias("duration_ms"), "n")
+
+
+PROCESS_LIFETIMES_SQL = """
+WITH once AS (SELECT DISTINCT ON (log_seq) * FROM process_logs WHERE process_global_uid IS NOT NULL),
+timed AS (SELECT *, CASE WHEN unified_time BETWEEN 1000000000000 AND 253402300799999
+                         THEN CAST(unified_time AS BIGINT) END AS ms FROM once),
+bounds AS (SELECT process_global_uid, arg_min(agent_id, log_seq) FILTER (agent_id IS NOT NULL) AS agent_id,
+                  min(ms) FILTER (activity = 'process_create') AS a, max(ms) FILTER (activity = 'process_exit') AS b,
+                  count(*) AS n FROM timed GROUP BY 1)
+SELECT process_global_uid, agent_id, to_timestamp(a / 1000.0), to_timestamp(b / 1000.0), b - a, n FROM bounds
+"""

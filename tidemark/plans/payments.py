@@ -3,11 +3,12 @@ running state."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import event_time_from_millis
 from tidemark.operators import reconcile, rules, running
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 PAY_COLUMNS = ["pay_id", "order_id", "payment", "source", "ts"]
@@ -272,3 +273,57 @@ FROM payments c JOIN payments p ON c.order_id = p.order_id
  AND epoch_us(p.ts) BETWEEN epoch_us(c.ts) - 500000 AND epoch_us(c.ts) + 500000
 WHERE c.payment IS DISTINCT FROM p.payment
 """
+
+
+# ---------------------------------------------------------------- statements and periods
+
+def payment_daily_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and source: notices and their amount, and how much of both the other source lacks.
+
+    The unmatched notices are written as a detail table, from which their totals are read."""
+    sides = payments(spark, folder).where(F.col("source").isin("client", "platform")).dropDuplicates(["pay_id"])
+    detail = scratch_path(spark, "unmatched-payments")
+    unmatched_payments(sides).write.parquet(detail)
+    columns = ["source", "ts", "payment"]
+    rows = sides.select(*columns, F.lit(False).alias("lacking")).unionByName(
+        spark.read.parquet(detail).select(*columns, F.lit(True).alias("lacking"))
+    )
+    cents = F.coalesce(F.col("payment"), F.lit(0)).cast("decimal(18,2)")
+
+    def totals(lacking: bool, prefix: str) -> list:
+        of_kind = F.col("lacking") == lacking
+        amount = F.coalesce(F.sum(F.when(of_kind, cents)).cast("double"), F.lit(0.0))
+        return [F.count_if(of_kind).alias(f"{prefix}n"), amount.alias(f"{prefix}amount")]
+
+    day = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 86_400) * 86_400).alias("day_start")
+    return rows.groupBy(day, "source").agg(*totals(False, ""), *totals(True, "unmatched_"))
+
+
+PAYMENT_DAILY_STATEMENT_SQL = """
+WITH once AS (SELECT DISTINCT ON (pay_id) * FROM payments WHERE source IN ('client', 'platform')),
+flagged AS (SELECT *, NOT EXISTS (FROM once o WHERE o.order_id = p.order_id AND o.source <> p.source
+                                  AND abs(epoch_us(o.ts) - epoch_us(p.ts)) <= 500000) AS lacking FROM once p)
+SELECT to_timestamp(epoch_us(ts) // 86400000000 * 86400), source, count(*),
+       CAST(coalesce(sum(CAST(payment AS DECIMAL(18, 2))), 0) AS DOUBLE), count(*) FILTER (lacking),
+       CAST(coalesce(sum(CAST(payment AS DECIMAL(18, 2))) FILTER (lacking), 0) AS DOUBLE)
+FROM flagged GROUP BY 1, 2
+"""
+
+
+def allow_list_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The unbroken periods in which each order id was allowed; an open one has no end."""
+    changes = allow_changes(spark, folder).where(F.col("op").isNotNull())
+    states = changes.groupBy("id", "ts").agg(F.max_by("op", "change_id").alias("op"))
+    in_time = Window.partitionBy("id").orderBy("ts")
+    turns = states.withColumn("before", F.coalesce(F.lag("op").over(in_time), F.lit(False))).where("op != before")
+    return turns.withColumn("allowed_to", F.lead("ts").over(in_time)).where("op").select(
+        "id", F.col("ts").alias("allowed_from"), "allowed_to"
+    )
+
+
+ALLOW_LIST_PERIODS_SQL = """
+WITH states AS (SELECT id, ts, arg_max(op, change_id) AS op FROM allow_list_changes WHERE op IS NOT NULL GROUP BY 1, 2),
+turns AS (SELECT * FROM states QUALIFY op <> coalesce(lag(op) OVER (PARTITION BY id ORDER BY ts), false)),
+ends AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS until FROM turns)
+SELECT id, ts, until FROM ends WHERE op
+"""
