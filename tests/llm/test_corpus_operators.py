@@ -88,7 +88,9 @@ def spellings(word, pieces):
     return 1.0 if not word else sum(p * spellings(word[len(t) :], pieces) for t, p in pieces.items() if word.startswith(t))
 
 
-def test_lattice_sums_over_all_segmentations():
+@pytest.mark.parametrize("long", [400, 3])
+def test_lattice_sums_over_all_segmentations(monkeypatch, long):
+    monkeypatch.setattr(lattice, "LONG", long)
     rng = random.Random(3)
     texts = [b" ", b" a", b"a", b"b", b"ab", b"ba", b"aba", b"\n", b"\xc3", b"\xa9"]
     weight = np.array([rng.random() for _ in texts])

@@ -29,6 +29,7 @@ END = "\n"  # no word contains it
 ROUNDS = 1
 FREQUENT = 1e-6  # share of all tokens from which on a word's scores are sent to all tasks
 TABLE_BITS = 22
+LONG = 400  # bytes of a word
 RADIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,15 +79,36 @@ class Lattice:
     def arcs(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """``(start, end, rows, pieces)`` of words of one length, by rising start."""
         length = chars.shape[1]
+        if length > LONG:
+            yield from self._long_arcs(chars)
+            return
         for start in range(length):
             h = np.zeros(len(chars), np.uint64)
             for end in range(start + 1, min(length, start + self.longest) + 1):
                 h = h * RADIX + chars[:, end - 1] + np.uint64(1)
                 rows = np.flatnonzero(self.seen[h >> self.shift])
                 if len(rows):
-                    at = np.minimum(np.searchsorted(self.hashes, h[rows]), len(self.hashes) - 1)
-                    real = self.hashes[at] == h[rows]
-                    yield start, end, rows[real], self.order[at[real]]
+                    real, piece = self._known(h[rows])
+                    yield start, end, rows[real], piece
+
+    def _known(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are those of pieces, and of which."""
+        at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
+        real = self.hashes[at] == h
+        return real, self.order[at[real]]
+
+    def _long_arcs(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """The same for few long words: searched at all starts at once instead of in all words."""
+        h, found = np.zeros(chars.shape, np.uint64), []
+        for size in range(1, min(self.longest, chars.shape[1]) + 1):
+            last = chars[:, size - 1 :]
+            h = h[:, : last.shape[1]] * RADIX + last + np.uint64(1)
+            rows, starts = np.nonzero(self.seen[h >> self.shift])
+            real, piece = self._known(h[rows, starts])
+            found.append(np.stack([starts[real], starts[real] + size, rows[real], piece]))
+        found = np.concatenate(found, axis=1)
+        for start, end, row, piece in found[:, np.argsort(found[0], kind="stable")].T:
+            yield int(start), int(end), np.array([row]), np.array([piece])
 
     def forward(self, chars: np.ndarray, arcs) -> np.ndarray:
         alpha = np.full((chars.shape[1] + 1, len(chars)), -np.inf)
