@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import columns
 from tidemark.functions.scan import first_row_values, running_count, running_max, running_sum
 from tidemark.sources import messages
-from tidemark.streaming import ingest, stateful
+from tidemark.streaming import ingest, stateful, windows
 
 MESSAGE = "topic string, kafka_partition int, msg_offset long, msg_key string, value string, msg_ts timestamp"
 START = dt.datetime(2024, 3, 1)
@@ -84,3 +84,16 @@ def test_an_order_that_returns_after_ten_days_goes_on(spark, tmp_path):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
     rows = spark.read.parquet(f"{tmp_path}/out").where("order_id = 7").orderBy("pay_id").collect()
     assert [(r["n"], r["payment_sum"]) for r in rows] == [(1, 1.5), (2, 3.0)]
+
+
+def test_sessions_stay_open_across_a_restart(spark, tmp_path):
+    at = lambda seconds: START + dt.timedelta(seconds=seconds)
+    schema = "agent string, ts timestamp"
+    for part in ([("a", 0), ("a", 2), ("b", 1)], [("a", 4), ("b", 3.001)], [("z", 100)]):
+        rows = spark.createDataFrame([(agent, at(s)) for agent, s in part], schema)
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in")
+        found = windows.sessions(stream, ["agent"], "ts", "2 seconds", "2 seconds")
+        drain(found, lambda b, n: b.write.mode("append").parquet(f"{tmp_path}/out"), f"{tmp_path}/checkpoint")
+    got = spark.read.parquet(f"{tmp_path}/out").collect()
+    assert sorted(map(tuple, got)) == [("a", at(0), at(6), 3), ("b", at(1), at(3), 1), ("b", at(3.001), at(5.001), 1)]

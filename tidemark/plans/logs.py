@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import event_time_from_millis, time_bucket
 from tidemark.operators import ranking, running, timers, transforms, windows
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 LOG_COLUMNS = ["log_seq", "activity", "unified_time", "process_global_uid", "agent_id", "arrival_ts"]
@@ -70,9 +71,14 @@ def bucket_key(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
 
 
 def side_output(spark: SparkSession, folder: str) -> DataFrame:
-    return transforms.with_side_output(
+    """Every log row and, beside it, a one per row: two folders written in one pass over the logs
+    and read back together."""
+    both = transforms.with_side_output(
         logs(spark, folder), ["log_seq", "activity", "agent_id"], ["log_seq"], F.lit(1)
     ).select("output", "log_seq", "activity", "agent_id", "side_value")
+    path = scratch_path(spark, "side-output")
+    both.write.partitionBy("output").parquet(path)
+    return spark.read.schema(both.schema).parquet(path).select(*both.columns)
 
 
 SIDE_OUTPUT_SQL = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,15 +117,15 @@ def publishable(df: DataFrame, value: str) -> DataFrame:
 def publish(df: DataFrame, bootstrap_servers: str, topic: str) -> int:
     """Write (msg_key, value) rows to a topic; returns the number of messages written.
 
-    Delivery is at least once: a retried task may publish a message again."""
-    df = df.persist()
-    n = df.count()
+    The number is counted while writing.  Delivery is at least once: a retried task may publish a
+    message again."""
+    written = Observation()
     (
-        df.select(F.col("msg_key").alias("key"), F.col("value").alias("value"))
+        df.observe(written, F.count(F.lit(1)).alias("n"))
+        .select(F.col("msg_key").alias("key"), F.col("value").alias("value"))
         .write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
         .save()
     )
-    df.unpersist()
-    return n
+    return written.get["n"]
