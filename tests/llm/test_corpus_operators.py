@@ -139,7 +139,7 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert [(r["page_id"], r["record_type"], r["refers_to"]) for r in rows] == [
         (1, "revisit", 7), (2, "revisit", 7), (3, "response", None), (4, "revisit", 5), (5, "response", None),
         (6, "response", None), (7, "response", None), (7, "revisit", 7),
-    ]
+    ]
     for row, (_, _, html) in zip(rows, PAGES):
         payload = (html or "").encode()
         assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), warc.payload_digest(payload))

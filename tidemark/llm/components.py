@@ -34,7 +34,7 @@ def components(links: DataFrame) -> DataFrame:
             joined.where("v != least").select(F.col("v").alias("u"), F.col("least").alias("v"))
             .unionByName(least.select("u", F.col("least").alias("v")))
             .distinct()
-        )
+        )
         after = saved(after, "links")
         before, state, now = state, _state(after), after
         if state == before:

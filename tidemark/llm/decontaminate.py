@@ -130,7 +130,7 @@ def find_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
     one = found.select("doc_id", "row", "n_words", F.explode_outer("prints").alias("p")).select(
         "doc_id", "row", "n_words", "p.at", "p.before", "p.after",
         F.coalesce("p.size", F.lit(0)).alias("size"), F.coalesce("p.gram", "row").alias("gram"),
-    )
+    )
     joined = one.alias("d").join(
         prints.alias("i"),
         (F.col("d.gram") == F.col("i.gram")) & (F.col("d.size") == F.col("i.size")),
@@ -144,7 +144,7 @@ def find_overlap(docs: DataFrame, items: DataFrame) -> DataFrame:
         "d.doc_id", "d.row", "d.n_words",
         F.when(whole, F.struct(start.alias("start"), end.alias("end"))).alias("span"),
         F.when(whole, F.col("i.item_id").cast("string")).alias("item"),
-    )
+    )
     by_row = hits.groupBy("row", "doc_id", "n_words").agg(
         F.sort_array(F.collect_set("span")).alias("spans"),
         F.sort_array(F.collect_set("item")).alias("items"),

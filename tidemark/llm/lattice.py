@@ -267,4 +267,4 @@ def score_texts(docs: DataFrame, held_out: Column, model_file: str, rounds: int
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens",
         (F.col("n_known") + F.col("rare_known")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.col("rare_base")).alias("base_score"), (F.col("score") + F.col("rare_score")).alias("score"),
-    )
+    )

@@ -26,7 +26,7 @@ L2 = 1.0
 FEATURES = (
     "words", "word_length", "symbols", "capitals", "digits", "exclamations", "punctuation",
     "distinct_words", "same_as_previous", "distinct_lines", "words_per_line", "repeated_pairs",
-)
+)
 BYTES = {
     "symbols": b"#*$%&|<>{}[]\\^~=+_@",
     "capitals": bytes(range(ord("A"), ord("Z") + 1)),

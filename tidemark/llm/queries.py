@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     decontaminate, lattice, packing, quality_model, quality_rules, secrets, simhash, toxicity, url_filter, warc,
-)
+)
 from tidemark.llm.common import in_fold
 from tidemark.llm.url_filter import Rule
 from tidemark.session import scratch_path
@@ -56,7 +56,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_overlap(docs, items).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
-    )
+    )
 
 
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.ledger(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality_rules.rejected("base-1").alias("base_failed"), (~quality_rules.rejected("web-1")).alias("kept"), "failures",
-    )
+    )
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +106,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return secrets.find_secrets(read_table(spark, folder, "documents")).select(
         "doc_id", *(F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS),
         F.sha2(joined(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
-    )
+    )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

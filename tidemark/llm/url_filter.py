@@ -95,7 +95,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...], rounds: int = ROUNDS) -> Da
     found = pages.select(
         pages["page_id"], host_of(pages["url"]).alias("host"), path_of(pages["url"]).alias("path"),
         pages["html"].alias("html"),
-    ).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    ).withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     seeds = saved(
         found.where("host != '' AND found IS NOT NULL")
         .groupBy("host")
@@ -108,10 +108,10 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...], rounds: int = ROUNDS) -> Da
     distrust = spread(back, seeds.select("host", (1 - F.col("allowed")).alias("seed")).where("seed > 0"), rounds)
     hosts = trust.select("host", F.col("rank").alias("trust")).join(
         distrust.select("host", F.col("rank").alias("distrust")), "host", "full"
-    ).na.fill(0.0)
+    ).na.fill(0.0)
     blocked = F.col("distrust") > THRESHOLD * (F.col("trust") + F.col("distrust"))
     allow = F.coalesce("found.allow", ~blocked, F.lit(True))
     return found.select("page_id", "host", "path", "found").join(hosts, "host", "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.when(allow, "allow").otherwise("block").alias("verdict"), "trust", "distrust",
-    )
+    )

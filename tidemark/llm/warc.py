@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +82,8 @@ def _bounds(pages: DataFrame) -> np.ndarray:
     shards = max(min(SHARDS, count // 50), (size or 0) // SHARD_BYTES, 1)
     sample = pages.select("page_id").where("page_id IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id")
     ids = sorted(r[0] for r in sample.limit(100 * shards).collect())
-    return np.array(ids[100:-50:100] if len(ids) == 100 * shards else ids[len(ids) // shards :: max(len(ids) // shards, 1)] if ids else [])
+    step = max(len(ids) // shards, 1)
+    return np.array(ids[step::step][: shards - 1])
 
 
 def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES, date: str = CAPTURED) -> DataFrame:
@@ -106,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
     )
     rows = pages.withColumns({
         "digest": F.sha1(F.col("html").cast("binary")), "keeper": F.lit(None).cast(ids.schema["page_id"].dataType),
-    }).unionByName(revisits)
+    }).unionByName(revisits)
 
     @F.pandas_udf("int")
     def shard_of(page_id: pd.Series) -> pd.Series:
@@ -129,7 +131,7 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
         def close() -> pd.DataFrame:
             size = out.tell()
             out.close()
-            return pd.DataFrame([[name[33:], name, records, size]], columns=["name", "temporary", "records", "bytes"])
+            return pd.DataFrame([[name.partition("-")[2], name, records, size]], columns=["name", "temporary", "records", "bytes"])
 
         for batch in batches:
             for shard, page_id, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
@@ -152,9 +154,7 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
         if out:
             yield close()
 
-    def write_arrow(batches):
-        import pyarrow as pa
-
+    def write_arrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in write(batches):
             yield pa.RecordBatch.from_pandas(frame, preserve_index=False)
 
