@@ -20,7 +20,7 @@ def test_only_single_json_objects_are_decoded(spark):
     bad = [
         None, "", " ", "null", "1", '"text"', "[]", '[{"activity":"x"}]', "{'activity':'x'}", '{"activity":"x"} trailing',
         '{"activity":"x"}{"activity":"y"}', '{"activity":"x"},{"activity":"y"}', '{"activity":NaN}', '{"activity":"x"', "plain",
-    ]
+    ]
     rows = spark.createDataFrame([("t", 0, i, None, v, START) for i, v in enumerate(good + bad)], MESSAGE)
     assert [r["activity"] for r in messages.decode_logs(rows).orderBy("msg_offset").collect()] == ["x", "x", None, None]
     assert sorted(r["msg_offset"] for r in messages.rejects(rows).collect()) == list(range(len(good), len(good + bad)))

@@ -75,7 +75,7 @@ def _decoded(messages: DataFrame) -> DataFrame:
     options = {
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-    }
+    }
     parsed = F.from_json(F.concat(F.lit('{"r":['), F.col("value"), F.lit("]}")), schema, options)
     one = F.col("_p.r").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & (F.size("_p.r") == 1)
     return messages.withColumn("_p", parsed).withColumn("_j", F.when(one, F.get("_p.r", F.lit(0)))).drop("_p")
