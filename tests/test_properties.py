@@ -163,3 +163,29 @@ def test_running_sum_matches_loop(spark, rows):
             if v is not None:
                 total = v if total is None else total + v
             assert got[i] == total
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.one_of(st.none(), times),
+                          st.sampled_from([None, "client", "platform", "bank"])), min_size=1, max_size=30))
+def test_reconcile_matches_loop(spark, rows):
+    data = [(i, o, None if t is None else ms(t), s) for i, (o, t, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "i long, order_id long, ts timestamp, source string")
+    flagged = reconcile.with_unmatched(df, "order_id", "ts", "source", "client", "platform", 500, "alone", width_us=WIDTH_US)
+    got = {r.i: r.alone for r in flagged.collect()}
+
+    def near(a, b):
+        return None not in (a[0], a[1], b[1]) and a[0] == b[0] and abs(a[1] - b[1]) <= 500
+
+    sides = {i: r for i, r in enumerate(rows) if r[2] in ("client", "platform")}
+    assert got == {i: not any(r[2] != o[2] and near(r, o) for o in sides.values()) for i, r in sides.items()}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([1, 2]), st.integers(0, 2000)), min_size=1, max_size=30))
+def test_recent_history_matches_loop(spark, rows):
+    df = spark.createDataFrame([(i, o, ms(t)) for i, (o, t) in enumerate(rows)], "pay_id long, order_id long, ts timestamp")
+    found = running.recent_history(df, "order_id", "ts", "pay_id", ttl_ms=200, width_us=WIDTH_US)
+    got = {r.pay_id: r.history for r in found.collect()}
+    for i, (o, t) in enumerate(rows):
+        assert got[i] == [ms(u) for u, j in sorted((u, j) for j, (p, u) in enumerate(rows) if p == o) if (u, j) <= (t, i) and t - u < 200]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import plus_micros, time_bucket
-from tidemark.functions.rangejoin import range_anti_join, range_join
+from tidemark.functions.columns import epoch_micros, plus_micros, time_bucket
+from tidemark.functions.context import BUCKET, OWN, with_context
+from tidemark.functions.rangejoin import range_join
+
+HOUR_US = 3_600_000_000
 
 
 def interval_match(a: DataFrame, b: DataFrame, key: str, a_ts: str, b_ts: str, tolerance_ms: int) -> DataFrame:
@@ -16,21 +19,28 @@ def interval_match(a: DataFrame, b: DataFrame, key: str, a_ts: str, b_ts: str, t
     return range_join(a, b, [key], a_ts, b_ts, -t, t, True, True)
 
 
-def unmatched(a: DataFrame, b: DataFrame, key: str, ts: str, tolerance_ms: int) -> DataFrame:
-    """Rows of ``a`` with no ``b`` row of equal key within ``tolerance_ms`` either way.
+def with_unmatched(
+    df: DataFrame, key: str, ts: str, source: str, a: str, b: str, tolerance_ms: int, name: str, width_us: int = HOUR_US
+) -> DataFrame:
+    """The rows of sources ``a`` and ``b`` with ``name``: whether the other source has no row of equal
+    key within ``tolerance_ms`` either way, bounds included.
 
-    Both inputs carry the same column names; copies of a row are kept or dropped together
-    but each copy is reported."""
+    Rows without a key or time match nothing.  Both sources are judged in one pass over windows per
+    (key, time bucket)."""
     t = tolerance_ms * 1000
-    return range_anti_join(a, b, [key], ts, ts, -t, t, True, True)
+    near = Window.partitionBy(key, BUCKET).orderBy(epoch_micros(ts)).rangeBetween(-t, t)
+    others = F.when(F.col(source) == a, F.count_if(F.col(source) == b).over(near)).otherwise(
+        F.count_if(F.col(source) == a).over(near)
+    )
+    alone = F.col(key).isNull() | F.col(ts).isNull() | (others == 0)
+    rows = with_context(df.where(F.col(source).isin(a, b)), ts, t, t, width_us)
+    return rows.withColumn(name, alone).where(F.col(OWN)).drop(BUCKET, OWN)
 
 
 def reconcile(df: DataFrame, key: str, ts: str, source: str, a: str, b: str, tolerance_ms: int) -> DataFrame:
     """Rows of source ``a`` or ``b`` that have no counterpart from the other source in time.
     Amounts are not compared; two rows from one source never match each other."""
-    sa = df.where(F.col(source) == a)
-    sb = df.where(F.col(source) == b)
-    return unmatched(sa, sb, key, ts, tolerance_ms).unionByName(unmatched(sb, sa, key, ts, tolerance_ms))
+    return with_unmatched(df, key, ts, source, a, b, tolerance_ms, "_alone").where(F.col("_alone")).drop("_alone")
 
 
 def reconcile_parity(df: DataFrame, key: str, ts: str, delay_ms: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running (per-row) state per key: counts, histories, latest values, reductions.
 
 Each input row gets the state of its key after applying all of the key's rows up to and
-including it, in a given order.  Counts and maxima use the two-level prefix scan of
+including it, in a given order.  Counts, sums and maxima use the two-level prefix scan of
 ``tidemark.functions.scan`` so a hot key is spread over tasks.  Array- and map-valued state
 grows with the key's history, so its output is inherently proportional to rows x history;
 those run as one window per key (Spark's window buffer spills to disk).
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import epoch_micros, time_bucket
+from tidemark.functions.context import BUCKET, OWN, with_context
 from tidemark.functions.scan import first_row_values, running_count, running_max, running_sum
 
 _UNB = Window.unboundedPreceding
@@ -31,6 +32,25 @@ def logical_clock(df: DataFrame, key: str, order: Sequence[str], bucket: Column,
     return running_count(df, [key], order, bucket, name="_rc").withColumn(name, F.col("_rc") - 1).drop("_rc")
 
 
+def _recent_times(keys: Sequence[str], ts: str, ttl_ms: int) -> Column:
+    """The times less than ``ttl_ms`` before a row, up to the row itself; ``n`` numbers the rows."""
+    recent = Window.partitionBy(*keys).orderBy(epoch_micros(ts)).rangeBetween(1 - ttl_ms * 1000, 0)
+    entries = F.collect_list(F.struct(F.col("n"), F.col(ts).alias("t"))).over(recent)
+    return F.transform(F.array_sort(F.filter(entries, lambda e: e["n"] <= F.col("n"))), lambda e: e["t"])
+
+
+def recent_history(
+    df: DataFrame, key: str, ts: str, tiebreak: str, ttl_ms: int, name: str = "history", width_us: int = HOUR_US
+) -> DataFrame:
+    """Add ``name``: the times of the key's rows so far that are less than ``ttl_ms`` old at this row.
+
+    Windows are per (key, time bucket), with the rows just before each bucket copied into it."""
+    rows = with_context(df, ts, ttl_ms * 1000, 0, width_us)
+    in_order = Window.partitionBy(key, BUCKET).orderBy(ts, tiebreak)
+    found = rows.withColumn("n", F.row_number().over(in_order)).withColumn(name, _recent_times([key, BUCKET], ts, ttl_ms))
+    return found.where(F.col(OWN)).select(*df.columns, name)
+
+
 def running_state(
     df: DataFrame, key: str, ts: str, tiebreak: str, payment: str = "payment", source: str = "source",
     done: str = "done", ttl_ms: int = 200,
@@ -43,8 +63,7 @@ def running_state(
     ``max_ts`` and ``sources`` (non-null sources in order)."""
     order = [F.col(ts), F.col(tiebreak)]
     w = Window.partitionBy(key).orderBy(*order).rowsBetween(_UNB, 0)
-    hour = time_bucket(ts, HOUR_US)
-    counted = running_count(df, [key], [ts, tiebreak], hour, name="n")
+    counted = df.withColumn("n", F.row_number().over(w).cast("bigint"))
 
     # latest payment per source: the last entry of each distinct source in the running list
     seen = F.filter(
@@ -56,19 +75,11 @@ def running_state(
         keys, F.transform(keys, lambda k: F.element_at(F.filter(seen, lambda e: e["k"] == k), -1)["v"])
     )
 
-    ttl_us = ttl_ms * 1000
-    recent = (
-        Window.partitionBy(key).orderBy(epoch_micros(ts)).rangeBetween(-(ttl_us - 1), 0)
-    )
-    ttl_entries = F.filter(
-        F.collect_list(F.struct(F.col("n").alias("n"), F.col(ts).alias("t"))).over(recent),
-        lambda e: e["n"] <= F.col("n"),
-    )
     return counted.select(
         *df.columns,
         "n",
         F.collect_list(ts).over(w).alias("history"),
-        F.transform(F.array_sort(ttl_entries), lambda e: e["t"]).alias("ttl_history"),
+        _recent_times([key], ts, ttl_ms).alias("ttl_history"),
         latest.cast("map<string,double>").alias("latest"),
         F.sum(F.col(payment).cast("decimal(18,2)")).over(w).cast("double").alias("payment_sum"),
         F.first(source).over(w).alias("first_source"),

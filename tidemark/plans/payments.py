@@ -3,12 +3,11 @@ running state."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import event_time_from_millis
 from tidemark.operators import reconcile, rules, running
-from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 PAY_COLUMNS = ["pay_id", "order_id", "payment", "source", "ts"]
@@ -199,7 +198,9 @@ RUNNING_HISTORY_SQL = f"SELECT pay_id, order_id, ts, list(ts) OVER ({_ORDERED})
 
 
 def running_history_ttl(spark: SparkSession, folder: str) -> DataFrame:
-    return payment_state(spark, folder).select("pay_id", "order_id", "ts", F.col("ttl_history").alias("history"))
+    return running.recent_history(payments(spark, folder), "order_id", "ts", "pay_id", ttl_ms=200).select(
+        "pay_id", "order_id", "ts", "history"
+    )
 
 
 RUNNING_HISTORY_TTL_SQL = f"""
@@ -278,25 +279,17 @@ WHERE c.payment IS DISTINCT FROM p.payment
 # ---------------------------------------------------------------- statements and periods
 
 def payment_daily_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Per UTC day and source: notices and their amount, and how much of both the other source lacks.
-
-    The unmatched notices are written as a detail table, from which their totals are read."""
+    """Per UTC day and source: notices and their amount, and how much of both the other source lacks."""
     sides = payments(spark, folder).where(F.col("source").isin("client", "platform")).dropDuplicates(["pay_id"])
-    detail = scratch_path(spark, "unmatched-payments")
-    unmatched_payments(sides).write.parquet(detail)
-    columns = ["source", "ts", "payment"]
-    rows = sides.select(*columns, F.lit(False).alias("lacking")).unionByName(
-        spark.read.parquet(detail).select(*columns, F.lit(True).alias("lacking"))
-    )
+    rows = reconcile.with_unmatched(sides, "order_id", "ts", "source", "client", "platform", TOLERANCE_MS, "lacking")
     cents = F.coalesce(F.col("payment"), F.lit(0)).cast("decimal(18,2)")
 
-    def totals(lacking: bool, prefix: str) -> list:
-        of_kind = F.col("lacking") == lacking
+    def totals(of_kind: Column, prefix: str) -> list[Column]:
         amount = F.coalesce(F.sum(F.when(of_kind, cents)).cast("double"), F.lit(0.0))
         return [F.count_if(of_kind).alias(f"{prefix}n"), amount.alias(f"{prefix}amount")]
 
     day = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 86_400) * 86_400).alias("day_start")
-    return rows.groupBy(day, "source").agg(*totals(False, ""), *totals(True, "unmatched_"))
+    return rows.groupBy(day, "source").agg(*totals(F.lit(True), ""), *totals(F.col("lacking"), "unmatched_"))
 
 
 PAYMENT_DAILY_STATEMENT_SQL = """
