@@ -28,6 +28,7 @@ def test_hourly_table(spark):
     want = {(ms(0), "a", "read", 4, 2), (ms(24 * HOUR), "a", "Read", 1, 1)}
     for order in ([(first, FIRST), (second, SECOND)], [(second, SECOND), (first, FIRST), (second, SECOND)]):
         table = scratch_path(spark, "hourly-test")
+        summaries.create_table(spark, table)
         for df, day in order:
             summaries.load_day(df, day, table)
         assert bag(summaries.read_summary(spark, table).collect()) == bag(want)

@@ -27,18 +27,20 @@ def _with_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour_start", event_time_from_millis(millis - F.pmod(millis, F.lit(HOUR_MS))))
 
 
+def create_table(spark: SparkSession, table: str) -> None:
+    """An empty table in the new folder ``table``."""
+    spark.createDataFrame([], PARTS).write.partitionBy("load_day", "event_day").parquet(f"{table}/parts")
+    spark.createDataFrame([], SUMMARY).write.partitionBy("event_day").parquet(f"{table}/summary")
+
+
 def load_day(rows: DataFrame, day: dt.date, table: str) -> None:
-    """Bring the table in the folder ``table`` up to date with ``rows``, all log rows that arrived on
+    """Bring the table made by ``create_table`` up to date with ``rows``, all log rows that arrived on
     ``day``.  Rows with the same ``log_seq`` count once.  Rows without activity, agent or a usable time
     go to ``table/quarantine``.  Days may come in any order and more than once."""
     spark, parts = rows.sparkSession, f"{table}/parts"
-    usable = F.col("hour_start").isNotNull() & F.col("agent_id").isNotNull() & F.col("activity").isNotNull()
-    timed = _with_hour(rows)
+    timed, usable = _with_hour(rows), F.expr("hour_start IS NOT NULL AND agent_id IS NOT NULL AND activity IS NOT NULL")
     timed.where(~usable).drop("hour_start").write.mode("overwrite").parquet(f"{table}/quarantine/load_day={day}")
 
-    # Writing no rows creates the folder for the first load and changes nothing later.
-    spark.createDataFrame([], PARTS).write.mode("append").partitionBy("load_day", "event_day").parquet(parts)
-
     def touched() -> set[int]:
         loaded = spark.read.schema(PARTS).parquet(parts).where(F.col("load_day") == str(day))
         return {r[0] for r in loaded.select("event_day").distinct().collect()}  # one row a calendar day
@@ -69,7 +71,7 @@ def read_summary(spark: SparkSession, table: str) -> DataFrame:
 def hourly_activity_table(spark: SparkSession, folder: str) -> DataFrame:
     """Load the logs one day of arrival after the other and return the table after the last."""
     logs, table = read_table(spark, folder, "process_logs"), scratch_path(spark, "hourly-activity")
-    spark.createDataFrame([], SUMMARY).write.partitionBy("event_day").parquet(f"{table}/summary")
+    create_table(spark, table)
     for (number,) in sorted(logs.select(time_bucket("arrival_ts", DAY_US)).distinct().collect()):
         start, end = (F.timestamp_micros(F.lit((number + i) * DAY_US)) for i in (0, 1))
         day = dt.date(1970, 1, 1) + dt.timedelta(days=number)
