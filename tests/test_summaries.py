@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import duckdb
 from pyspark.sql import functions as F
 
 from tests.helpers import EPOCH_2024, bag, ms
 from tidemark.plans import summaries
 from tidemark.session import scratch_path
+from tidemark.sources.tables import read_table
 
 HOUR = 3_600_000
 SCHEMA = "log_seq long, activity string, unified_time string, process_global_uid string, agent_id string"
@@ -37,3 +39,14 @@ def test_hourly_table(spark):
     # A corrected load takes back what the day gave before, also where an hour has no rows left.
     summaries.load_day(second.where("log_seq = 6"), SECOND, table)
     assert bag(summaries.read_summary(spark, table).collect()) == bag({(ms(0), "a", "read", 3, 1)})
+
+
+def test_job_matches_sql(spark, data_dir):
+    """On the logs of three days, which keep the test short: each day is a load of its own."""
+    folder = scratch_path(spark, "three-days")
+    logs = read_table(spark, f"{data_dir}/sf0.001", "process_logs")
+    logs.where("arrival_ts < '2024-03-04'").write.parquet(f"{folder}/process_logs.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW process_logs AS SELECT * FROM '{folder}/process_logs.parquet/*.parquet'")
+    want = con.execute(summaries.HOURLY_ACTIVITY_TABLE_SQL).fetchall()
+    assert want and bag(summaries.hourly_activity_table(spark, folder).collect()) == bag(want)
