@@ -168,6 +168,21 @@ def test_longest_rule_decides_and_trust_the_rest(spark):
     assert url_filter.judge(table.limit(0), rules).count() == 0
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    hosts = ["spam.com", *(f"h{i}.net" for i in range(1, 13))]
+    pages = [(i, f"http://{h}/", f'<a href="http://{hosts[i - 1]}/">' if i else "") for i, h in enumerate(hosts)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = url_filter.judge(table, (Rule(False, "spam.com"),)).collect()
+    assert len(rows) == len(hosts) and {r["verdict"] for r in rows} == {"block"}
+
+
+def test_ranks_of_hosts_that_link_to_each_other_settle(spark):
+    links = spark.createDataFrame([("a", "b", 2), ("b", "a", 1)], "source string, target string, n long")
+    ranks = url_filter.spread(links, spark.createDataFrame([("a", 1.0)], "host string, seed double")).collect()
+    first = (1 - url_filter.DAMPING) / (1 - url_filter.DAMPING**2)
+    assert {r["host"]: r["rank"] for r in ranks} == pytest.approx({"a": first, "b": first * url_filter.DAMPING}, rel=1e-5)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rng = random.Random(5)
     text = lambda: " ".join(f"w{rng.randint(0, 9999)}" for _ in range(200))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import saved
 
 DAMPING = 0.85
-ROUNDS = 8
+TOLERANCE = 1e-6  # share of a host's rank that a round may still bring when ranks count as settled
 THRESHOLD = 0.75  # share of distrust in a host's total from which on it is blocked
 
 
@@ -69,24 +69,30 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, rounds: int | None = None) -> DataFrame:
     """Personalised PageRank ``(host, rank)`` from ``seeds(host, seed)`` over ``links``.
 
-    A host hands its rank on in proportion to its links.  Each round's ranks are a table in the
-    shared checkpoint folder."""
-    start = seeds.select("host", (F.col("seed") * (1 - DAMPING)).alias("rank"))
+    A host hands its rank on in proportion to its links.  Each round moves on what the last one
+    brought, until that is at most ``TOLERANCE`` of every host's own rank, so that hosts far from the
+    seeds are as exact as near ones.  ``rounds`` ends it earlier.  Each round's ranks are a table in the shared checkpoint folder."""
+    start = F.col("seed") * (1 - DAMPING)
+    ranks = seeds.select("host", start.alias("rank"), start.alias("brought"))
     totals = links.groupBy("source").agg(F.sum("n").alias("total"))
     weighted = saved(links.join(totals, "source").select("source", "target", F.expr("n / total AS weight")), "links")
-    rank = start
-    for _ in range(rounds if not weighted.isEmpty() else 0):
-        moved = rank.join(weighted, rank["host"] == weighted["source"]).select(
-            F.col("target").alias("host"), (F.col("rank") * F.col("weight") * DAMPING).alias("rank")
+    unsettled = F.col("brought") > TOLERANCE * F.col("rank")
+    left = 0 if weighted.isEmpty() else rounds
+    while left != 0 and not ranks.where(unsettled).isEmpty():
+        share = F.col("brought") * F.col("weight") * DAMPING
+        moved = ranks.join(weighted, ranks["host"] == weighted["source"]).select(
+            F.col("target").alias("host"), share.alias("rank"), share.alias("brought")
         )
-        rank = saved(start.unionByName(moved).groupBy("host").agg(F.sum("rank").alias("rank")), "ranks")
-    return rank
+        both = ranks.withColumn("brought", F.lit(0.0)).unionByName(moved)
+        ranks = saved(both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("brought").alias("brought")), "ranks")
+        left = None if left is None else left - 1
+    return ranks.select("host", "rank")
 
 
-def judge(pages: DataFrame, rules: tuple[Rule, ...], rounds: int = ROUNDS) -> DataFrame:
+def judge(pages: DataFrame, rules: tuple[Rule, ...], rounds: int | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for every row of ``pages``.
 
     A null url or one without ``://`` has an empty host and path, which no rule fits; such pages
