@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` run in order.  Each takes ``(spark, docs, folder)`` with what its predecessor kept and
-returns a DataFrame; all but the last keep the columns of ``docs``.  Rows that share a ``doc_id``
-count as one document; rows without one are kept by the stages that compare documents.
+returns a DataFrame; all but the last keep the columns of ``docs``.  Every row is judged by its own
+text, also where rows share a ``doc_id`` or have none.
 """
 
 from __future__ import annotations
@@ -20,16 +20,30 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return quality_rules.accepted(docs, "web-1")
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: each row of ``docs`` under a key of its own.  They are written, since the keys
+    would differ if they were made again."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    return keyed.join(dropped, "row", "left_anti").select("doc.*")
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.group_near_duplicates(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id."""
+    keyed = _with_keys(docs)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    groups = simhash.group_near_duplicates(keyed.select(place.alias("doc_id"), F.col("doc.text").alias("text")))
+    return _without(keyed, groups.where("doc_id.row != component_id.row").select("doc_id.row"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    overlap = decontaminate.find_overlap(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(overlap.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_keys(docs)
+    texts = keyed.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
+    overlap = decontaminate.find_overlap(texts, read_table(spark, folder, "benchmark"))
+    return _without(keyed, overlap.where("n_hit > 0").select(F.col("doc_id").alias("row")))
 
 
 def safe_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

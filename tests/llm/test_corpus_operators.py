@@ -198,3 +198,18 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     rows = {r["doc_id"]: r for r in kept.collect()}
     assert rows.keys() == {1, 5} and "[SECRET]" in rows[5]["text"] and rows[5]["n_chars"] == len(rows[5]["text"])
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 5}
+
+
+def test_pipeline_judges_rows_with_repeated_or_missing_ids_by_their_text(spark, tmp_path):
+    rng = random.Random(6)
+    item = " ".join(f"quiz{i}" for i in range(20))
+    twice, named, unnamed, clean, leaked = (" ".join(f"w{rng.randint(0, 9999)}" for _ in range(200)) for _ in range(5))
+    docs = [
+        (1, twice), (1, twice), (None, named), (2, named), (None, unnamed), (None, unnamed),
+        (3, clean), (3, f"{leaked} {item}"), (None, f"{item} {leaked[::-1]}"),
+    ]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    single = corpus_pipeline.distinct_documents(spark, table, str(tmp_path))
+    kept = corpus_pipeline.clean_documents(spark, single, str(tmp_path)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, twice), (2, named), (None, unnamed), (3, clean)])
