@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    decontaminate, lattice, packing, quality_model, quality_rules, secrets, simhash, toxicity, url_filter, warc,
+    decontaminate, lattice, packing, quality_model, quality_rules, resample, secrets, simhash, toxicity,
+    url_filter, warc,
 )
 from tidemark.llm.common import in_fold
 from tidemark.llm.url_filter import Rule
@@ -112,3 +113,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by the trust in its host."""
     return url_filter.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents whose words are distributed most like the benchmark's, drawn by weight."""
+    docs, items = (read_table(spark, folder, t) for t in ("documents", "benchmark"))
+    return resample.resample(docs, items).select("doc_id", "n_features", "weight", "score", "rank")

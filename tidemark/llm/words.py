@@ -35,7 +35,7 @@ def _gaps(pattern: bytes) -> tuple[re.Pattern, np.ndarray]:
     return gap, np.array([not gap.match(bytes([b])) for b in range(256)])
 
 
-def _blocks(data: bytes, gap: re.Pattern):
+def blocks(data: bytes, gap: re.Pattern):
     """Cut long texts between words, so that working memory does not grow with the text."""
     start = 0
     while start < len(data):
@@ -48,7 +48,7 @@ def _blocks(data: bytes, gap: re.Pattern):
 def word_hashes(text: str | None, prefixes: tuple[int, ...] = (), between: bytes = NOT_WORD) -> np.ndarray:
     """One row per word: the hash of the word, then of its first ``p`` bytes for each prefix."""
     found, (gap, in_word) = [], _gaps(between)
-    for data in _blocks((text or "").encode("utf-8", "replace").lower(), gap):
+    for data in blocks((text or "").encode("utf-8", "replace").lower(), gap):
         raw = np.frombuffer(data, np.uint8)
         inside = np.zeros(len(raw) + 2, np.int8)
         inside[1:-1] = in_word[raw]
