@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,6 +56,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_rank(rows: DataFrame, *order) -> DataFrame:
+    """Number all rows from 1 in ``order`` as ``rank``, every task its own share of the sorted rows."""
+    place = F.monotonically_increasing_id()  # the partition above 33 bits, the row in it below
+    rows = saved(rows.orderBy(*order).withColumn("place", place), "ranked")
+    part = F.shiftright("place", 33)
+    sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
+    starts = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))  # a row per task
+    rank = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1) + 1
+    return rows.withColumn("part", part).join(starts, "part").withColumn("rank", rank).drop("part", "place", "before")
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, fold: tuple[int, int]
 ) -> DataFrame:

@@ -17,10 +17,10 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import id_and_text, map_texts, saved
+from tidemark.llm.common import id_and_text, map_texts, with_rank
 from tidemark.llm.words import NOT_WORD, blocks
 
 SCALE = 1000  # gains and noise are whole thousandths
@@ -89,18 +89,6 @@ class Weigher:
         return int((1 << np.arange(len(own))) @ common @ self.powers)
 
 
-def with_rank(rows: DataFrame, *order) -> DataFrame:
-    """Number all rows from 1 in ``order`` as ``rank``, every task its own share of the sorted rows."""
-    place = F.monotonically_increasing_id()  # the partition above 33 bits, the row in it below
-    rows = saved(rows.orderBy(*order).withColumn("place", place), "ranked")
-    part = F.shiftright("place", 33)
-    sizes = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
-    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")  # one row per task
-    starts = sizes.select("part", before.alias("before"))
-    rank = F.col("before") + F.col("place").bitwiseAND((1 << 33) - 1) + 1
-    return rows.withColumn("part", part).join(starts, "part").withColumn("rank", rank).drop("part", "place", "before")
-
-
 def resample(
     docs: DataFrame,
     target: DataFrame,
