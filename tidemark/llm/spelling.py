@@ -94,7 +94,8 @@ def neighbours(words: DataFrame) -> DataFrame:
     turned = turned.unionByName(long_words.mapInArrow(_long_rotations, f"rank long, n long, {kinds}"))
 
     word = F.struct((-F.col("n")).alias("less"), "rank", "letter", "again")
-    ranges = turned.groupBy("range").agg(F.collect_list(word).alias("found")).where(F.size("found") > 1)
+    # Dealt out first, since a partial aggregation before the shuffle would find hardly any range twice.
+    ranges = turned.repartition("range").groupBy("range").agg(F.collect_list(word).alias("found")).where(F.size("found") > 1)
 
     # A letter can be dropped from a double letter in two places; only the first of them counts.
     def others(x: Column) -> Column:
