@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    decontaminate, lattice, packing, quality_model, quality_rules, resample, secrets, simhash, toxicity,
+    config_packing, decontaminate, lattice, packing, quality_model, quality_rules, resample, secrets, simhash, toxicity,
     url_filter, warc,
 )
 from tidemark.llm.common import in_fold
@@ -119,3 +119,10 @@ def target_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The tenth of the documents whose words are distributed most like the benchmark's, drawn by weight."""
     docs, items = (read_table(spark, folder, t) for t in ("documents", "benchmark"))
     return resample.resample(docs, items).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in as few training sequences of 1024 tokens as planning finds."""
+    return config_packing.pack(read_table(spark, folder, "documents")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
