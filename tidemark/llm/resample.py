@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import id_and_text, map_texts, with_rank
+from tidemark.llm.common import id_and_text, map_texts, saved, with_rank
 from tidemark.llm.words import NOT_WORD, blocks
 
 SCALE = 1000  # gains and noise are whole thousandths
@@ -126,7 +126,7 @@ def resample(
     uniform = (F.conv(F.substring(F.sha2(name, 256), 1, 8), 16, 10).cast("double") + 0.5) / 2**32
     noise = F.floor(-SCALE * F.log(-F.log(uniform)))
     weighed = map_texts(docs, "n_words long, n_features long, weight long", start)
-    weighed = weighed.withColumn("score", F.col("weight") + noise)
+    weighed = saved(weighed.withColumn("score", F.col("weight") + noise), "weighed")
 
     ranked = with_rank(weighed, F.col("n_words") < min_words, F.desc("score"), "doc_id")
     drawn = ranked.where(F.col("n_words") >= min_words).count() * percent // 100
