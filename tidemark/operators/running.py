@@ -2,9 +2,10 @@
 
 Each input row gets the state of its key after applying all of the key's rows up to and
 including it, in a given order.  Counts, sums and maxima use the two-level prefix scan of
-``tidemark.functions.scan`` so a hot key is spread over tasks.  Array- and map-valued state
-grows with the key's history, so its output is inherently proportional to rows x history;
-those run as one window per key (Spark's window buffer spills to disk).
+``tidemark.functions.scan``, and the latest value per source that of ``tidemark.functions.folds``, so
+a hot key is spread over tasks.  Histories grow with every row of the key, so their output is
+inherently proportional to rows x history; those run as one window per key (Spark's window buffer
+spills to disk).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import epoch_micros, time_bucket
 from tidemark.functions.context import BUCKET, OWN, with_context
+from tidemark.functions.folds import latest_by, running_fold
 from tidemark.functions.scan import first_row_values, running_count, running_max, running_sum
 
 _UNB = Window.unboundedPreceding
@@ -51,36 +53,33 @@ def recent_history(
     return found.where(F.col(OWN)).select(*df.columns, name)
 
 
-def running_state(
+def latest_by_source(
+    df: DataFrame, key: str, ts: str, tiebreak: str, payment: str = "payment", source: str = "source",
+    name: str = "latest", width_us: int = HOUR_US,
+) -> DataFrame:
+    """Add ``name``: the last payment of each non-null source among the key's rows so far, as a map."""
+    return running_fold(
+        df, [key], [source, payment, ts, tiebreak], [ts, tiebreak], time_bucket(ts, width_us), latest_by(),
+        "map<string,double>", name,
+    )
+
+
+def running_histories(
     df: DataFrame, key: str, ts: str, tiebreak: str, payment: str = "payment", source: str = "source",
     done: str = "done", ttl_ms: int = 200,
 ) -> DataFrame:
-    """Every per-row state of a key in one pass over one window partitioning:
+    """Per-row states of a key in one pass over one window partitioning:
 
     ``n`` (rows so far), ``history`` (their times), ``ttl_history`` (times whose entry is
-    younger than ``ttl_ms`` at this row), ``latest`` (last payment per source), ``payment_sum``
-    (exact two-decimal sum), ``first_source``/``first_done`` (of the key's first row),
-    ``max_ts`` and ``sources`` (non-null sources in order)."""
-    order = [F.col(ts), F.col(tiebreak)]
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(_UNB, 0)
-    counted = df.withColumn("n", F.row_number().over(w).cast("bigint"))
-
-    # latest payment per source: the last entry of each distinct source in the running list
-    seen = F.filter(
-        F.collect_list(F.struct(F.col(source).alias("k"), F.col(payment).alias("v"))).over(w),
-        lambda e: e["k"].isNotNull(),
-    )
-    keys = F.array_distinct(F.transform(seen, lambda e: e["k"]))
-    latest = F.map_from_arrays(
-        keys, F.transform(keys, lambda k: F.element_at(F.filter(seen, lambda e: e["k"] == k), -1)["v"])
-    )
-
-    return counted.select(
+    younger than ``ttl_ms`` at this row), ``payment_sum`` (exact two-decimal sum),
+    ``first_source``/``first_done`` (of the key's first row), ``max_ts`` and ``sources``
+    (non-null sources in order)."""
+    w = Window.partitionBy(key).orderBy(ts, tiebreak).rowsBetween(_UNB, 0)
+    return df.withColumn("n", F.row_number().over(w).cast("bigint")).select(
         *df.columns,
         "n",
         F.collect_list(ts).over(w).alias("history"),
         _recent_times([key], ts, ttl_ms).alias("ttl_history"),
-        latest.cast("map<string,double>").alias("latest"),
         F.sum(F.col(payment).cast("decimal(18,2)")).over(w).cast("double").alias("payment_sum"),
         F.first(source).over(w).alias("first_source"),
         F.first(done).over(w).alias("first_done"),
@@ -89,6 +88,11 @@ def running_state(
     )
 
 
+def running_state(df: DataFrame, key: str, ts: str, tiebreak: str, ttl_ms: int = 200) -> DataFrame:
+    """Every per-row state of a key: ``running_histories`` and ``latest`` (last payment per source)."""
+    return running_histories(latest_by_source(df, key, ts, tiebreak), key, ts, tiebreak, ttl_ms=ttl_ms)
+
+
 def running_reduce(
     df: DataFrame, key: str, ts: str, tiebreak: str, payment: str = "payment", source: str = "source", done: str = "done",
     width_us: int = HOUR_US,

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import event_time_from_millis, time_bucket
+from tidemark.functions.folds import fold, quantiles
 from tidemark.operators import ranking, running, timers, transforms, windows
 from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 LOG_COLUMNS = ["log_seq", "activity", "unified_time", "process_global_uid", "agent_id", "arrival_ts"]
 HOUR_US = 3_600_000_000
+LAST_MILLIS = 253_402_300_799_999  # the end of the year 9999
 
 
 def logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -548,3 +550,13 @@ bounds AS (SELECT process_global_uid, arg_min(agent_id, log_seq) FILTER (agent_i
                   count(*) AS n FROM timed GROUP BY 1)
 SELECT process_global_uid, agent_id, to_timestamp(a / 1000.0), to_timestamp(b / 1000.0), b - a, n FROM bounds
 """
+
+
+def agent_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each agent's records arrive, to find slow or broken hosts: the median and the 95th and
+    99th percentile of the delay in milliseconds, each within half a percent."""
+    known = F.col("agent_id").isNotNull() & F.col("unified_time").between(10**12, LAST_MILLIS)
+    delay = F.greatest(F.unix_micros("arrival_ts") / 1000 - F.col("unified_time").cast("bigint"), F.lit(0.0))
+    delays = logs(spark, folder).where(known).dropDuplicates(["log_seq"]).select("agent_id", delay.alias("delay"))
+    found = fold(delays, ["agent_id"], ["delay"], quantiles([50, 95, 99]), "struct<n: bigint, q50: double, q95: double, q99: double>", "of")
+    return found.select("agent_id", "of.n", *(F.col(f"of.q{p}").alias(f"p{p}_ms") for p in (50, 95, 99)))

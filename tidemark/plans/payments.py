@@ -171,8 +171,8 @@ SELECT true, NULL, NULL, NULL, make_timestamptz(epoch_us(ts)), change_id, is_ope
 
 # ---------------------------------------------------------------- per-order running state
 
-def payment_state(spark: SparkSession, folder: str) -> DataFrame:
-    return running.running_state(payments(spark, folder), "order_id", "ts", "pay_id", ttl_ms=200)
+def payment_histories(spark: SparkSession, folder: str) -> DataFrame:
+    return running.running_histories(payments(spark, folder), "order_id", "ts", "pay_id")
 
 
 def running_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +191,7 @@ RUNNING_COUNT_SQL = f"SELECT pay_id, order_id, ts, count(*) OVER ({_ORDERED}) AS
 
 
 def running_history(spark: SparkSession, folder: str) -> DataFrame:
-    return payment_state(spark, folder).select("pay_id", "order_id", "ts", "history")
+    return payment_histories(spark, folder).select("pay_id", "order_id", "ts", "history")
 
 
 RUNNING_HISTORY_SQL = f"SELECT pay_id, order_id, ts, list(ts) OVER ({_ORDERED}) AS history FROM payments"
@@ -213,7 +213,9 @@ GROUP BY a.order_id, a.rn, a.pay_id, a.ts
 
 
 def running_latest_by(spark: SparkSession, folder: str) -> DataFrame:
-    return payment_state(spark, folder).select("pay_id", "order_id", "ts", "latest")
+    return running.latest_by_source(payments(spark, folder), "order_id", "ts", "pay_id").select(
+        "pay_id", "order_id", "ts", "latest"
+    )
 
 
 def running_reduce(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +233,7 @@ FROM payments
 
 
 def running_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return payment_state(spark, folder).select(
+    return payment_histories(spark, folder).select(
         "pay_id", "order_id", "payment_sum", F.col("history").alias("timestamps"), "sources"
     )
 
@@ -245,7 +247,7 @@ FROM payments
 
 
 def payment_state_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return payment_state(spark, folder).select(
+    return running.running_state(payments(spark, folder), "order_id", "ts", "pay_id", ttl_ms=200).select(
         "pay_id", "order_id", "n", "history", "ttl_history", "latest", "payment_sum", "first_source", "max_ts", "sources"
     )
 
