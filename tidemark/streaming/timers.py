@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tidemark.streaming.clock import by_clock
+
 # Ship this module's processors to Python workers by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,14 +42,20 @@ class FollowUps(StatefulProcessor):
         pass
 
 
-def followups(stream: DataFrame, key: str, at: str, after_ms: int, delay: str) -> DataFrame:
+def followups(
+    stream: DataFrame, key: str, at: str, after_ms: int, delay: str, ticks: DataFrame | None = None
+) -> DataFrame:
     """``key`` and ``at``: one row per key and time ``after_ms`` behind a row's ``at``, once the watermark
     of ``at`` has passed it.
 
     Rows without a key or time set no timer.  No row is dropped for being late: a deadline that has
-    passed already is emitted at once, again if it had been before.  A busy key is spread by the hour."""
+    passed already is emitted at once, again if it had been before.  A busy key is spread by the hour.
+
+    With ``ticks`` (see ``tidemark.streaming.clock``) ``at`` is a time of arrival, and follow-ups are due by
+    the clock, also while the stream is silent; ``delay`` then has no effect."""
     # ``at`` itself is left out of the processor's input, since Spark would drop late rows by it.
-    rows = stream.where(F.col(key).isNotNull() & F.col(at).isNotNull()).withWatermark(at, delay).select(
+    known = stream.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    rows = (known.withWatermark(at, delay) if ticks is None else by_clock(known, at, ticks)).select(
         key, (F.unix_millis(at) + after_ms).alias("deadline")
     ).withColumn("hour", F.floor(F.col("deadline") / HOUR_MS))
     kind = stream.schema[key].dataType
