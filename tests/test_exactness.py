@@ -19,6 +19,7 @@ def test_only_single_json_objects_are_decoded(spark):
     good = ['{"activity":"x"}', ' {"activity" : "x", "other": [1, {"a": 2}]} ', '{"pguid":null}', "{}"]
     bad = [
         None, "", " ", "null", "1", '"text"', "[]", '[{"activity":"x"}]', "{'activity':'x'}", '{"activity":"x"} trailing',
+        '{"activity":"a"}],"x":[1', '{"activity":"a"}]}', '{"activity":"a"}}', '{"activity":"a"},"x":1', '{"activity":"a"},"x"',
         '{"activity":"x"}{"activity":"y"}', '{"activity":"x"},{"activity":"y"}', '{"activity":NaN}', '{"activity":"x"', "plain",
     ]
     rows = spark.createDataFrame([("t", 0, i, None, v, START) for i, v in enumerate(good + bad)], MESSAGE)
@@ -26,6 +27,13 @@ def test_only_single_json_objects_are_decoded(spark):
     assert sorted(r["msg_offset"] for r in messages.rejects(rows).collect()) == list(range(len(good), len(good + bad)))
 
 
+def test_only_numbers_and_digits_are_times(spark):
+    times = {"5": 5, "1.5": 2, "1.7e3": 1700, '"123"': 123, '" 123 "': None, '"1e3"': None, '"x"': None, "null": None, "[1]": None, "true": None}
+    values = ['{"unified_time": %s}' % t for t in times]
+    rows = spark.createDataFrame([("t", 0, i, None, v, START) for i, v in enumerate(values)], MESSAGE)
+    assert [r["unified_time"] for r in messages.decode_logs(rows).orderBy("msg_offset").collect()] == list(times.values())
+
+
 def test_spaces_numbers_and_times_at_their_limits(spark):
     lines = spark.createDataFrame([("a b \r",), (" a  b  ",), ("a\n",), ("",), ("  ",)], "v string")
     tokens = [r[0] for r in lines.select(columns.java_split_tokens("v")).collect()]

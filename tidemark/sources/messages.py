@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,7 +69,8 @@ def _decoded(messages: DataFrame) -> DataFrame:
     """Add ``_j``, the wanted fields of a value that is exactly one JSON object, else null.
 
     The parser stops behind the first complete value, so the text is parsed as the only element of
-    an array, where anything after it is an error or a second element."""
+    an array, where anything after it is an error, a second element or closes the array.  As the only
+    field of an object, text that closes the array is an error too."""
     fields = T.StructType([T.StructField(src, T.StringType()) for src, _ in LOG_FIELDS])
     schema = T.StructType([T.StructField("r", T.ArrayType(fields)), T.StructField(_CORRUPT, T.StringType())])
     options = {
@@ -77,10 +78,19 @@ def _decoded(messages: DataFrame) -> DataFrame:
         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
     }
     parsed = F.from_json(F.concat(F.lit('{"r":['), F.col("value"), F.lit("]}")), schema, options)
-    one = F.col("_p.r").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & (F.size("_p.r") == 1)
+    alone = F.from_json(F.concat(F.lit('{"r":'), F.col("value"), F.lit("}")), f"r string, {_CORRUPT} string", options)
+    whole = F.col("_p.r").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & (F.size("_p.r") == 1)
+    one = whole & alone[_CORRUPT].isNull()
     return messages.withColumn("_p", parsed).withColumn("_j", F.when(one, F.get("_p.r", F.lit(0)))).drop("_p")
 
 
+def _whole_millis(text: Column) -> Column:
+    """A JSON number, or a string of digits, as a whole number; null for any other string."""
+    quoted = F.col("value").rlike(r'"unified_time"\s*:\s*"')
+    plain = text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z") | (text.rlike(r"^-?[0-9]") & ~quoted)
+    return F.when(plain, text.try_cast("decimal(38,0)"))
+
+
 def _is_object(decoded: DataFrame):
     return F.col("_j").isNotNull()
 
@@ -99,7 +109,7 @@ def decode_logs(messages: DataFrame, fail_on_reject: bool = False) -> DataFrame:
     out = []
     for src, dst in LOG_FIELDS:
         c = F.col(f"_j.{src}")
-        out.append((c.try_cast("decimal(38,0)") if dst == "unified_time" else c).alias(dst))
+        out.append((_whole_millis(c) if dst == "unified_time" else c).alias(dst))
     return d.where(_is_object(d)).select(*[c for c in messages.columns if c in POSITION], *out)
 
 
