@@ -82,7 +82,8 @@ KINDS = (
     Kind(
         "private_key",
         ("-----begin ",),
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\sA-Za-z0-9+/=:,-]*?-----END [A-Z ]*PRIVATE KEY-----",
+        # The body ends at the next five dashes, so that a text full of headers is read once.
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[\sA-Za-z0-9+/=:,]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----",
         lambda m: True,
     ),
 )

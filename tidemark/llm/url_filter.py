@@ -58,8 +58,8 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
 
 def host_links(pages: DataFrame) -> DataFrame:
     """``(source, target, n)``: the number of links between each two different hosts.  ``pages`` has
-    ``host`` and ``html``."""
-    urls = F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:https?:)?//[^\s"'>]+)"""), 1)
+    ``host`` and ``html``.  A link tag ends at the next ``<``, also if it is never closed."""
+    urls = F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^<>]*?href\s*=\s*["']?((?:https?:)?//[^\s"'>]+)"""), 1)
     return (
         pages.select(F.col("host").alias("source"), F.explode(urls).alias("url"))
         .select("source", host_of(F.regexp_replace("url", "^(https?:)?//", "x://")).alias("target"))
