@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.functions import columns
+from tidemark.functions import asof, columns
 from tidemark.functions.scan import first_row_values, running_count, running_max, running_sum
+from tidemark.plans import payments
 from tidemark.sources import messages
 from tidemark.streaming import ingest, stateful, windows
 
@@ -105,3 +106,21 @@ def test_sessions_stay_open_across_a_restart(spark, tmp_path):
         drain(found, lambda b, n: b.write.mode("append").parquet(f"{tmp_path}/out"), f"{tmp_path}/checkpoint")
     got = spark.read.parquet(f"{tmp_path}/out").collect()
     assert sorted(map(tuple, got)) == [("a", at(0), at(6), 3), ("b", at(1), at(3), 1), ("b", at(3.001), at(5.001), 1)]
+
+
+def test_a_switch_far_from_all_data(spark):
+    """Changes in 1970 and 9999 cost no more than others."""
+    data = spark.createDataFrame([(i, dt.datetime(2024, 3, 1, i)) for i in range(10)] + [(10, None)], "id long, ts timestamp")
+    times = [dt.datetime(1970, 1, 1), dt.datetime(2024, 3, 1, 4, 30), dt.datetime(2024, 3, 1, 7), dt.datetime(9999, 1, 1)]
+    changes = spark.createDataFrame([(i, t, i % 2 == 1) for i, t in enumerate(times)], "change_id long, at timestamp, is_open boolean")
+    found = asof.asof_state(data, changes, "ts", "at", "is_open", "open", change_order=["change_id"], default=F.lit(True))
+    assert found.columns == ["id", "ts", "open"]
+    assert [r["open"] for r in found.orderBy("id").collect()] == [False] * 5 + [True] * 2 + [False] * 3 + [True]
+
+
+def test_the_statement_leaves_the_unmatched_notices(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.001"
+    totals = payments.payment_daily_statement(spark, folder, f"{tmp_path}/detail").agg(F.sum("unmatched_n")).first()[0]
+    unmatched = {r["pay_id"] for r in payments.payment_reconcile(spark, folder).collect()}
+    detail = spark.read.parquet(f"{tmp_path}/detail/lacking=true")
+    assert {r["pay_id"] for r in detail.collect()} == unmatched and detail.count() == totals > 0

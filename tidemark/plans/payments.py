@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import event_time_from_millis
 from tidemark.operators import reconcile, rules, running
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 PAY_COLUMNS = ["pay_id", "order_id", "payment", "source", "ts"]
+PAY_SCHEMA = "pay_id long, order_id long, payment double, source string, ts timestamp"
 TOLERANCE_MS = 500
 
 
@@ -280,10 +282,16 @@ WHERE c.payment IS DISTINCT FROM p.payment
 
 # ---------------------------------------------------------------- statements and periods
 
-def payment_daily_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Per UTC day and source: notices and their amount, and how much of both the other source lacks."""
+def payment_daily_statement(spark: SparkSession, folder: str, detail: str | None = None) -> DataFrame:
+    """Per UTC day and source: notices and their amount, and how much of both the other source lacks.
+
+    The notices behind it are written to the new folder ``detail``, by default one in the shared checkpoint
+    folder; those that the other source lacks are its part ``lacking=true``."""
     sides = payments(spark, folder).where(F.col("source").isin("client", "platform")).dropDuplicates(["pay_id"])
     rows = reconcile.with_unmatched(sides, "order_id", "ts", "source", "client", "platform", TOLERANCE_MS, "lacking")
+    detail = detail or scratch_path(spark, "statement")
+    rows.select(*PAY_COLUMNS, "lacking").write.partitionBy("lacking").parquet(detail)
+    rows = spark.read.schema(f"{PAY_SCHEMA}, lacking boolean").parquet(detail)
     cents = F.coalesce(F.col("payment"), F.lit(0)).cast("decimal(18,2)")
 
     def totals(of_kind: Column, prefix: str) -> list[Column]:
