@@ -12,6 +12,7 @@ for N training tokens of V kinds.  A text is its words and one end, and its prob
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +30,9 @@ END = "\n"  # no word contains it
 ROUNDS = 1
 FREQUENT = 1e-6  # share of all tokens from which on a word's scores are sent to all tasks
 TABLE_BITS = 22
-LONG = 400  # bytes of a word
+LONG = 400  # bytes from which on a word is summed by itself
+BLOCK = 1 << 16  # bytes of a long word that are held at once
+STRIDE = 16  # places between two scalings
 RADIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,9 +82,6 @@ class Lattice:
     def arcs(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """``(start, end, rows, pieces)`` of words of one length, by rising start."""
         length = chars.shape[1]
-        if length > LONG:
-            yield from self._long_arcs(chars)
-            return
         for start in range(length):
             h = np.zeros(len(chars), np.uint64)
             for end in range(start + 1, min(length, start + self.longest) + 1):
@@ -97,18 +97,61 @@ class Lattice:
         real = self.hashes[at] == h
         return real, self.order[at[real]]
 
-    def _long_arcs(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """The same for few long words: searched at all starts at once instead of in all words."""
-        h, found = np.zeros(chars.shape, np.uint64), []
-        for size in range(1, min(self.longest, chars.shape[1]) + 1):
-            last = chars[:, size - 1 :]
-            h = h[:, : last.shape[1]] * RADIX + last + np.uint64(1)
-            rows, starts = np.nonzero(self.seen[h >> self.shift])
-            real, piece = self._known(h[rows, starts])
-            found.append(np.stack([starts[real], starts[real] + size, rows[real], piece]))
-        found = np.concatenate(found, axis=1)
-        for start, end, row, piece in found[:, np.argsort(found[0], kind="stable")].T:
-            yield int(start), int(end), np.array([row]), np.array([piece])
+    def _flat_arcs(self, chars: np.ndarray, starts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(start, end, piece)`` of one long word that begin at its first ``starts`` places."""
+        h, found = np.zeros(min(starts, len(chars)), np.uint64), []
+        for size in range(1, min(self.longest, len(chars)) + 1):
+            h = h[: len(chars) - size + 1]
+            h = h * RADIX + chars[size - 1 : size - 1 + len(h)] + np.uint64(1)
+            at = np.flatnonzero(self.seen[h >> self.shift])
+            real, piece = self._known(h[at])
+            found.append(np.stack([at[real], at[real] + size, piece]))
+        start, end, piece = np.concatenate(found, axis=1)
+        return start, end, piece
+
+    def _sums(self, start: np.ndarray, end: np.ndarray, piece: np.ndarray, begin: np.ndarray, starts: int, length: int) -> np.ndarray:
+        """The log weight of all ways to each of ``length`` + 1 places, given those of the first ones, by
+        pieces that begin at the first ``starts`` places.
+
+        The sums are plain products of numbers that are scaled anew every few places, which takes far
+        less time for one word than logarithms do."""
+        order = np.argsort(start, kind="stable")
+        weights = np.exp(self.logp[piece[order]]).tolist()
+        begins, ends = start[order].tolist(), end[order].tolist()
+        cuts = np.searchsorted(start[order], np.arange(0, starts + STRIDE, STRIDE)).tolist()
+        total = float(begin.max())
+        ways = np.exp(begin - total).tolist() + [0.0] * (length + 1 - len(begin))
+        scales = []
+        for i, low in enumerate(range(0, starts, STRIDE)):
+            high = min(low + max(self.longest, len(begin)), length) + 1
+            top = max(ways[low:high])
+            total += math.log(top)
+            scales.append(total)
+            ways[low:high] = [w / top for w in ways[low:high]]
+            for a, b, p in zip(begins[cuts[i] : cuts[i + 1]], ends[cuts[i] : cuts[i + 1]], weights[cuts[i] : cuts[i + 1]]):
+                ways[b] += ways[a] * p
+        with np.errstate(divide="ignore"):
+            return np.log(ways) + np.take(scales, np.arange(length + 1) // STRIDE, mode="clip")
+
+    def _long_score(self, chars: np.ndarray) -> float:
+        """The log probability of one long word, a block at a time."""
+        reached = np.zeros(1)
+        for at in range(0, len(chars), BLOCK):
+            block = min(BLOCK, len(chars) - at)
+            rest = chars[at : at + block + self.longest]
+            reached = self._sums(*self._flat_arcs(rest, block), reached, block, len(rest))[block:]
+        return float(reached[0])
+
+    def _long_uses(self, chars: np.ndarray) -> np.ndarray:
+        """The expected uses of pieces in one long word; blocks count as words of their own."""
+        uses = np.zeros(len(self.logp))
+        for at in range(0, len(chars), BLOCK):
+            block = chars[at : at + BLOCK]
+            start, end, piece = self._flat_arcs(block, len(block))
+            before = self._sums(start, end, piece, np.zeros(1), len(block), len(block))
+            behind = self._sums(len(block) - end, len(block) - start, piece, np.zeros(1), len(block), len(block))[::-1]
+            uses += np.bincount(piece, np.exp(before[start] + self.logp[piece] + behind[end] - before[-1]), len(uses))
+        return uses
 
     def forward(self, chars: np.ndarray, arcs) -> np.ndarray:
         alpha = np.full((chars.shape[1] + 1, len(chars)), -np.inf)
@@ -121,13 +164,19 @@ class Lattice:
         """Log probability of each word, summed over all its segmentations."""
         result = np.zeros(len(words))
         for at, chars in _by_length(words):
-            result[at] = self.forward(chars, self.arcs(chars))[-1]
+            if chars.shape[1] > LONG:
+                result[at] = [self._long_score(word) for word in chars]
+            else:
+                result[at] = self.forward(chars, self.arcs(chars))[-1]
         return result
 
     def expected(self, words: list[str]) -> np.ndarray:
         """How often each piece is used in the words, weighted by the segmentations' probability."""
         uses = np.zeros(len(self.logp))
         for _, chars in _by_length(words):
+            if chars.shape[1] > LONG:
+                uses += sum(map(self._long_uses, chars))
+                continue
             arcs = list(self.arcs(chars))
             alpha = self.forward(chars, arcs)
             beta = np.full(alpha.shape, -np.inf)
