@@ -7,14 +7,15 @@ import pytest
 
 from tidemark.plans import detectors, feeds, logs, messages, payments, text
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "AggregateInPandas")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow", "AggregateInPandas")
 
+#: Jobs of built-in expressions; those that merge custom states, such as the latest payment per source, run Python.
 JOBS = [
     logs.window_top_n, logs.agent_window_ranking, logs.sliding_activity_concat, logs.session_event, logs.keyed_reduce,
     logs.count_sliding, logs.watermark_audit, logs.early_fire_purge, logs.event_timers, text.word_count_running,
     messages.kafka_log_ingest, messages.daily_top_activities, detectors.detector_window_join, detectors.detector_interval_join,
     payments.payment_reconcile, payments.payment_reconcile_parity, payments.payment_two_level_gate,
-    payments.payment_state_profile, payments.running_reduce, payments.log_switch_gate_marked, feeds.running_max_compare,
+    payments.running_summary, payments.running_reduce, payments.log_switch_gate_marked, feeds.running_max_compare,
 ]
 
 

@@ -12,9 +12,9 @@ whole history runs in one task.  Instead time is cut into epoch-aligned buckets:
 * the carry-in joins back on (key, bucket) and fills rows with no change earlier in their
   own bucket.
 
-With no keys the rule is global.  Its changes become a table with one row per bucket of time that
-holds data, with the state at the bucket's start and the changes inside it.  Data rows look their
-state up in the row of their bucket, so a large table is not shuffled when Spark finds the rules small
+With no keys the rule is global.  Its changes become a table with one row per bucket of time,
+holding the state at the bucket's start and the changes inside it.  Data rows look their state up
+in the row of their bucket, so a large table is not shuffled when Spark finds the rules small
 enough to broadcast.
 """
 
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import time_bucket
 
 _UNB = Window.unboundedPreceding
+BLOCK = 1000  # buckets without changes that share a row of a global rule
 
 
 def asof_state(
@@ -102,16 +103,37 @@ def asof_state(
 
 def _global_state(data: DataFrame, changes: DataFrame, ts: str, name: str, default: Column, width_us: int) -> DataFrame:
     """``asof_state`` for a rule without keys."""
+    changes = changes.where(F.col("_as_b").isNotNull())
+    last = changes.agg(F.max("_as_b")).first()[0]
+    if last is None:
+        return data.withColumn(name, default)
+    in_time = Window.orderBy("_as_b")  # one small row per bucket with changes
     entry = F.struct("_as_t", "_as_ord", "_as_state")
-    changed = changes.where("_as_b IS NOT NULL").groupBy("_as_b").agg(F.array_sort(F.collect_list(entry)).alias("_as_changes"))
-    data = data.withColumn("_as_b", time_bucket(ts, width_us))
-    asked = data.select("_as_b").where("_as_b IS NOT NULL").distinct()
-    earlier = Window.orderBy("_as_b").rowsBetween(_UNB, -1)  # one small row per bucket
-    rule = (
-        asked.withColumn("_as_asked", F.lit(True)).join(changed, "_as_b", "full")
-        .withColumn("_as_carry", F.last(F.element_at("_as_changes", -1)["_as_state"], ignorenulls=True).over(earlier))
-        .where("_as_asked").drop("_as_asked")
+    buckets = (
+        changes.groupBy("_as_b")
+        .agg(F.array_sort(F.collect_list(entry)).alias("_as_changes"))
+        .withColumn("_as_carry", F.lag(F.element_at("_as_changes", -1)["_as_state"]).over(in_time))
+        .withColumn("_as_next", F.coalesce(F.lead("_as_b").over(in_time), F.lit(last + 2)))
+    )
+    # Buckets without changes, and one for all later time, repeat the state that they start with.  In
+    # long quiet stretches one row stands for a whole block of buckets.
+    up, down = f"ceil((_as_b + 1) / {BLOCK})", f"floor(_as_next / {BLOCK})"
+    state_after = F.element_at("_as_changes", -1)["_as_state"]
+    blocks = buckets.where(f"{up} < {down}").select(
+        F.explode(F.expr(f"sequence({up}, {down} - 1)")).alias("_as_block"), state_after.alias("_as_whole")
+    )
+    near = F.expr(
+        f"IF({up} < {down}, array_union(sequence(_as_b, {up} * {BLOCK} - 1),"
+        f" filter(sequence({down} * {BLOCK} - 1, _as_next - 1), b -> b >= {down} * {BLOCK})), sequence(_as_b, _as_next - 1))"
+    )
+    each = buckets.select("*", F.explode(near).alias("_as_at"))
+    own = F.col("_as_at") == F.col("_as_b")
+    rule = each.select(
+        "_as_at", F.when(own, F.col("_as_carry")).otherwise(state_after).alias("_as_carry"), F.when(own, F.col("_as_changes")).alias("_as_changes"),
     )
     due = F.filter("_as_changes", lambda c: c["_as_t"] <= F.col(ts))
-    state = F.coalesce(F.get(due, F.size(due) - 1)["_as_state"], F.col("_as_carry"), default)
-    return data.join(rule, "_as_b", "left").withColumn(name, state).drop("_as_b", "_as_changes", "_as_carry")
+    state = F.coalesce(F.get(due, F.size(due) - 1)["_as_state"], F.col("_as_carry"), F.col("_as_whole"), default)
+    place = F.when(F.col(ts).isNotNull(), F.least(time_bucket(ts, width_us), F.lit(last + 1)))
+    placed = data.withColumn("_as_at", place).withColumn("_as_block", F.floor(F.col("_as_at") / BLOCK))
+    found = placed.join(rule, "_as_at", "left").join(blocks, "_as_block", "left")
+    return found.withColumn(name, state).select(*data.columns, name)
