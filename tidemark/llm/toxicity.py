@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,24 +71,24 @@ def train(
 def fit(docs: DataFrame, labels: DataFrame, fold: tuple[int, int], label: str = "toxic") -> Weights:
     """Learn from labelled documents outside ``fold`` (at most ``MAX_TRAINING_ROWS``).
 
-    The bounded sample is learned from in one task, in the order of its id hashes.  Without any
-    labelled row every score is one half.
+    The bounded sample is learned from in one task, in the order of its id hashes.  That task gets the
+    distinct feature numbers of each text, at most ``2**BITS``, and never a text.  Without any labelled
+    row every score is one half.
     """
     sample = labelled_sample(id_and_text(docs), labels, label, MAX_TRAINING_ROWS, fold)
 
     def learn(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("order", "ascending"), ("doc_id", "ascending")])
-        texts, wanted = table.column("text"), table.column("label").to_pylist()
-        bias = np.array([1 << BITS])
-        examples = [
-            (np.concatenate([np.unique(features(t.as_py())), bias]), y) for t, y in zip(texts, wanted)
-        ]
-        w = train(examples)
+        order = pc.sort_indices(table, [("order", "ascending"), ("doc_id", "ascending")]).to_pylist()
+        found, wanted = table.column("found"), table.column("label").to_pylist()
+        w = train([(found[i].values.to_numpy(), wanted[i]) for i in order])
         return pa.table({"at": np.append(w.index, 1 << BITS), "weight": np.append(w.weight, w.bias)})
 
+    def distinct(texts: list[str | None]) -> list:
+        return [[np.append(np.unique(features(t)), np.int32(1 << BITS)) for t in texts]]
+
     order = F.xxhash64(F.col("doc_id").cast("string"))
     rows = (
-        sample.select("doc_id", "label", "text", order.alias("order"))
+        map_texts(sample.select("doc_id", "label", order.alias("order"), "text"), "found array<int>", lambda: distinct)
         .groupBy(F.lit(0).alias("model"))
         .applyInArrow(learn, "at long, weight double")
         .collect()  # by rising coordinate, as learned
