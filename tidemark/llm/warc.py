@@ -26,14 +26,15 @@ from tidemark.llm.common import saved
 SHARD_BYTES = 512 << 20  # payload of a shard, at most about this much
 SHARDS = 64  # so many shards also for less, as far as there are pages
 ROLL_BYTES = 256 << 20
+IDS_PER_SHARD = 25  # sampled to place the bounds of the shards
 CAPTURED = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILES = "name string, temporary string, records long, bytes long"
 RECORDS = "url string, record_type string, payload_bytes long, payload_digest string, payload binary"
 
 
-def record_id(page_id: object, copy: int = 0) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{copy}')}>"
+def record_id(page_id: object, digest: str, copy: int = 0) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{digest}:{copy}')}>"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -43,15 +44,15 @@ def payload_digest(payload: bytes) -> str:
 def make_record(page_id: object, url: str | None, payload: bytes, refers_to: object, copy: int, date: str) -> bytes:
     """One compressed record; ``refers_to`` is the page whose response has the same payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-    block = http.encode() + (payload if refers_to is None else b"")
+    block, digest = http.encode() + (payload if refers_to is None else b""), payload_digest(payload)
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": record_id(page_id, copy),
+        "WARC-Record-ID": record_id(page_id, digest, copy),
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else " ".join(url.split()),
-        "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Profile": None if refers_to is None else PROFILE,
-        "WARC-Refers-To": None if refers_to is None else record_id(refers_to),
+        "WARC-Refers-To": None if refers_to is None else record_id(refers_to, digest),
         "Page-ID": page_id,
         "Refers-To-Page-ID": refers_to,
         "Content-Type": "application/http; msgtype=response",
@@ -77,13 +78,16 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
 def _bounds(pages: DataFrame) -> np.ndarray:
     """Ids that divide the pages into shards of similar size.
 
-    They come from the ids with the smallest hashes, so that they depend on the pages alone."""
+    They come from the ids whose hashes lie below a limit, about ``IDS_PER_SHARD`` for each shard, so that
+    they depend on the pages alone."""
     count, size = pages.agg(F.count("page_id"), F.sum(F.octet_length("html"))).first()
     shards = max(min(SHARDS, count // 50), (size or 0) // SHARD_BYTES, 1)
-    sample = pages.select("page_id").where("page_id IS NOT NULL").orderBy(F.xxhash64("page_id"), "page_id")
-    ids = sorted(r[0] for r in sample.limit(100 * shards).collect())
+    share = min(IDS_PER_SHARD * shards / max(count, 1), 1)
+    limit = min(int(share * 2**64), 2**64 - 1) - 2**63
+    sample = pages.select("page_id").where(F.col("page_id").isNotNull() & (F.xxhash64("page_id") <= F.lit(limit)))
+    ids = np.sort(sample.distinct().toArrow().column("page_id").to_numpy())
     step = max(len(ids) // shards, 1)
-    return np.array(ids[step::step][: shards - 1])
+    return ids[step::step][: shards - 1]
 
 
 def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES, date: str = CAPTURED) -> DataFrame:
@@ -91,7 +95,8 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
 
     Returns the manifest ``(name, temporary, records, bytes)``, which is also kept in the folder.
     A null html has an empty payload.  Of repeated rows of a page the first is the response and the
-    others revisit it.  ``folder`` is any address that both Spark and Arrow can open.
+    others revisit it.  A page without an id can revisit others, but none can refer to it: if no page
+    with an id has its payload, it keeps a response of its own.  ``folder`` is any address that both Spark and Arrow can open.
     """
     spark, folder = pages.sparkSession, folder.rstrip("/")
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
