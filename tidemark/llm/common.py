@@ -56,6 +56,22 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Latest:
+    """The newest table of a step that is repeated, in the shared checkpoint folder.  Saving one removes
+    the one that this object saved before, which nothing reads any more."""
+
+    def __init__(self, label: str) -> None:
+        self.label, self.path = label, None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        spark, before, self.path = df.sparkSession, self.path, scratch_path(df.sparkSession, self.label)
+        df.write.parquet(self.path)
+        if before:
+            old = spark._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
+        return spark.read.schema(df.schema).parquet(self.path)
+
+
 def with_rank(rows: DataFrame, *order) -> DataFrame:
     """Number all rows from 1 in ``order`` as ``rank``, every task its own share of the sorted rows."""
     place = F.monotonically_increasing_id()  # the partition above 33 bits, the row in it below

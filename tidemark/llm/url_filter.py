@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import saved
+from tidemark.llm.common import Latest, saved
 
 DAMPING = 0.85
 TOLERANCE = 1e-6  # share of a host's rank that a round may still bring when ranks count as settled
@@ -72,22 +72,23 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread(links: DataFrame, seeds: DataFrame, rounds: int | None = None) -> DataFrame:
     """Personalised PageRank ``(host, rank)`` from ``seeds(host, seed)`` over ``links``.
 
-    A host hands its rank on in proportion to its links.  Each round moves on what the last one
-    brought, until that is at most ``TOLERANCE`` of every host's own rank, so that hosts far from the
-    seeds are as exact as near ones.  ``rounds`` ends it earlier.  Each round's ranks are a table in the shared checkpoint folder."""
+    A host hands its rank on in proportion to its links.  What a host has been brought and not handed on
+    yet waits until it exceeds ``TOLERANCE`` of the host's own rank, so that hosts far from the seeds are
+    as exact as near ones, and a round only follows the links of hosts that still change.  It ends when
+    no host does, or after ``rounds``.  The last round's ranks are a table in the shared checkpoint folder."""
     start = F.col("seed") * (1 - DAMPING)
     ranks = seeds.select("host", start.alias("rank"), start.alias("brought"))
     totals = links.groupBy("source").agg(F.sum("n").alias("total"))
     weighted = saved(links.join(totals, "source").select("source", "target", F.expr("n / total AS weight")), "links")
     unsettled = F.col("brought") > TOLERANCE * F.col("rank")
-    left = 0 if weighted.isEmpty() else rounds
+    left, latest = 0 if weighted.isEmpty() else rounds, Latest("ranks")
     while left != 0 and not ranks.where(unsettled).isEmpty():
         share = F.col("brought") * F.col("weight") * DAMPING
-        moved = ranks.join(weighted, ranks["host"] == weighted["source"]).select(
+        moved = ranks.where(unsettled).join(weighted, ranks["host"] == weighted["source"]).select(
             F.col("target").alias("host"), share.alias("rank"), share.alias("brought")
         )
-        both = ranks.withColumn("brought", F.lit(0.0)).unionByName(moved)
-        ranks = saved(both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("brought").alias("brought")), "ranks")
+        both = ranks.withColumn("brought", F.when(unsettled, 0.0).otherwise(F.col("brought"))).unionByName(moved)
+        ranks = latest.save(both.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("brought").alias("brought")))
         left = None if left is None else left - 1
     return ranks.select("host", "rank")
 
