@@ -146,13 +146,3 @@ def pack(docs: DataFrame, ranks_file: str | None = None, end_id: int = 0) -> Dat
             yield table(rows)
 
     return texts.mapInArrow(run, schema)
-
-
-def padding(pieces: DataFrame) -> DataFrame:
-    """One row with the number of sequences, of tokens, and the share of places left empty."""
-    each = pieces.groupBy("sequence_id").agg(F.sum("length").alias("tokens"))
-    return each.agg(
-        F.count("*").alias("sequences"),
-        F.sum("tokens").alias("tokens"),
-        (1 - F.sum("tokens") / (F.count("*") * CAPACITY)).alias("padding"),
-    )
