@@ -53,6 +53,18 @@ def two_level_gate(df: DataFrame, switches: DataFrame, changes: DataFrame, key:
     return allow_list_filter(switch_gate(df, switches, ts), changes, key, ts)
 
 
+def gate_outcome(df: DataFrame, switches: DataFrame, changes: DataFrame, key: str, ts: str = "ts") -> DataFrame:
+    """Every row with what the two gates make of it as ``outcome``: ``closed`` by the switch, else ``unlisted``
+    (its key has no allow-list change yet), ``removed`` from the list, or ``passed``."""
+    judged = asof_state(
+        switch_state(df, switches, ts), changes, ts, "ts", "op", "_listed",
+        data_keys=[key], change_keys=["id"], change_order=["change_id"],
+    )
+    listed = F.col("_listed")
+    outcome = F.when(~F.col("_open"), "closed").when(listed.isNull(), "unlisted").when(listed, "passed").otherwise("removed")
+    return judged.withColumn("outcome", outcome).drop("_open", "_listed")
+
+
 def gate_with_markers(passed: DataFrame, switches: DataFrame, marker_columns: dict) -> DataFrame:
     """Passing rows flagged ``is_marker`` false plus one marker row per switch message."""
     markers = switches.select(F.lit(True).alias("is_marker"), *[v.alias(k) for k, v in marker_columns.items()])

@@ -330,3 +330,26 @@ turns AS (SELECT * FROM states QUALIFY op <> coalesce(lag(op) OVER (PARTITION BY
 ends AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS until FROM turns)
 SELECT id, ts, until FROM ends WHERE op
 """
+
+
+def gate_daily_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and outcome of the payment gates: notices and their amount, so that what each rule held back
+    can be read off."""
+    rows = payments(spark, folder).dropDuplicates(["pay_id"])
+    judged = rules.gate_outcome(rows, switches(spark, folder), allow_changes(spark, folder), "order_id")
+    day = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 86_400) * 86_400).alias("day_start")
+    amount = F.sum(F.coalesce(F.col("payment"), F.lit(0)).cast("decimal(18,2)")).cast("double")
+    return judged.groupBy(day, "outcome").agg(F.count("*").alias("n"), amount.alias("amount"))
+
+
+GATE_DAILY_STATEMENT_SQL = """
+WITH once AS (SELECT DISTINCT ON (pay_id) order_id, payment, epoch_us(ts) AS us FROM payments),
+s AS (SELECT epoch_us(ts) AS us, arg_max(is_open, change_id) AS is_open FROM switch_changes WHERE is_open IS NOT NULL GROUP BY 1),
+a AS (SELECT id, epoch_us(ts) AS us, arg_max(op, change_id) AS op FROM allow_list_changes WHERE op IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT p.us, p.payment, CASE WHEN NOT coalesce(s.is_open, true) THEN 'closed' WHEN a.op IS NULL THEN 'unlisted'
+                                   WHEN a.op THEN 'passed' ELSE 'removed' END AS outcome
+      FROM once p ASOF LEFT JOIN s ON p.us >= s.us ASOF LEFT JOIN a ON p.order_id = a.id AND p.us >= a.us)
+SELECT make_timestamptz(CAST(floor(us / 86400000000) AS BIGINT) * 86400000000) AS day_start, outcome, count(*) AS n,
+       CAST(sum(CAST(coalesce(payment, 0) AS DECIMAL(18, 2))) AS DOUBLE) AS amount
+FROM j GROUP BY 1, 2
+"""

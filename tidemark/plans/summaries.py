@@ -69,13 +69,15 @@ def read_summary(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_activity_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the logs one day of arrival after the other and return the table after the last."""
+    """Load the logs one day of arrival after the other and return the table after the last.  They are split
+    by day once, so that a load reads its own day only."""
     logs, table = read_table(spark, folder, "process_logs"), scratch_path(spark, "hourly-activity")
     create_table(spark, table)
-    for (number,) in sorted(logs.select(time_bucket("arrival_ts", DAY_US)).distinct().collect()):
-        start, end = (F.timestamp_micros(F.lit((number + i) * DAY_US)) for i in (0, 1))
-        day = dt.date(1970, 1, 1) + dt.timedelta(days=number)
-        load_day(logs.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end)), day, table)
+    by_day, arrived = scratch_path(spark, "logs-by-day"), logs.where("arrival_ts IS NOT NULL")
+    arrived.withColumn("_day", time_bucket("arrival_ts", DAY_US)).write.partitionBy("_day").parquet(by_day)
+    split = spark.read.schema(logs.schema.add("_day", "long")).parquet(by_day)
+    for (number,) in sorted(split.select("_day").distinct().collect()):
+        load_day(split.where(F.col("_day") == number).drop("_day"), dt.date(1970, 1, 1) + dt.timedelta(days=number), table)
     return read_summary(spark, table)
 
 
