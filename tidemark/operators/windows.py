@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import concat_in_order, duration_us
+from tidemark.functions.columns import concat_in_order, duration_us, time_bucket
+from tidemark.functions.context import BUCKET, OWN, with_context
 from tidemark.functions.scan import running_count
 from tidemark.functions.sessions import sessionize
 
 _UNB = Window.unboundedPreceding
+HOUR_US = 3_600_000_000
 
 
 def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None) -> DataFrame:
@@ -31,6 +33,26 @@ def with_window(df: DataFrame, ts: str, size: str, slide: str | None = None) ->
     )
 
 
+def _dealt(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows dealt out by key and ``BUCKET`` over all shuffle partitions.  Without the number, Spark would
+    merge partitions by their size before the rows are copied."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, BUCKET)
+
+
+def dealt_windows(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str) -> DataFrame:
+    """``with_window`` for operators that need every row of a window, with the column ``BUCKET``.
+
+    Rows are dealt out by key and hour before they are copied into their windows, so that a row travels
+    once and not once per window.  Operators over ``[*keys, BUCKET]`` then find each window in one place."""
+    size_us, slide_us, us = duration_us(size), duration_us(slide), F.unix_micros(ts)
+    near = with_context(df.where(F.col(ts).isNotNull()), ts, 0, size_us, HOUR_US).drop(OWN)
+    last, before = us - F.pmod(us, F.lit(slide_us)), us - size_us
+    starts = F.sequence(before - F.pmod(before, F.lit(slide_us)) + slide_us, last, F.lit(slide_us))
+    # exploding keeps Spark's knowledge of how the rows were dealt out; F.window would lose it
+    copies = _dealt(near, keys).withColumn("_ws", F.explode(starts))
+    return copies.transform(_window_bounds(size_us)).where(time_bucket("window_start", HOUR_US) == F.col(BUCKET))
+
+
 def window_count(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str | None = None) -> DataFrame:
     """Rows per (keys, window).  Sliding windows count per slide-sized pane first, so the
     size / slide copies are made of pane counts, not of rows."""
@@ -38,7 +60,7 @@ def window_count(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide:
         panes = _panes(df, keys, ts, duration_us(slide)).agg(F.count(F.lit(1)).alias("n"))
         return _pane_windows(panes, keys, duration_us(size), duration_us(slide)).agg(
             F.sum("n").alias("n")
-        ).transform(_window_bounds(duration_us(size)))
+        ).drop(BUCKET).transform(_window_bounds(duration_us(size)))
     return (
         with_window(df, ts, size, slide)
         .groupBy(*keys, "window_start", "window_end")
@@ -52,9 +74,16 @@ def _panes(df: DataFrame, keys: Sequence[str], ts: str, slide_us: int):
 
 
 def _pane_windows(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int):
-    """Each pane copied into the windows that contain it, grouped by window start."""
-    starts = F.sequence(F.col("_pane") - F.lit(size_us - slide_us), F.col("_pane"), F.lit(slide_us))
-    return panes.withColumn("_ws", F.explode(starts)).groupBy(*keys, "_ws")
+    """Each pane copied into the windows that contain it, grouped by window start.
+
+    The panes are dealt out by key and hour before they are copied, so that the copies don't travel."""
+    def bucket(start: Column) -> Column:
+        return F.floor(start / F.lit(HOUR_US)).cast("bigint")
+
+    first = F.col("_pane") - F.lit(size_us - slide_us)
+    near = panes.withColumn(BUCKET, F.explode(F.sequence(bucket(first), bucket(F.col("_pane")))))
+    copies = _dealt(near, keys).withColumn("_ws", F.explode(F.sequence(first, F.col("_pane"), F.lit(slide_us))))
+    return copies.where(bucket(F.col("_ws")) == F.col(BUCKET)).groupBy(*keys, BUCKET, "_ws")
 
 
 def _window_bounds(size_us: int):
@@ -94,7 +123,7 @@ def window_concat(
         return _pane_windows(panes, keys, size_us, slide_us).agg(
             F.sum("_n").alias("n"),
             concat_in_order(F.collect_list(F.struct(F.col("_pane"), F.col("_s").alias("_t"))), "_t").alias("activities"),
-        ).transform(_window_bounds(size_us))
+        ).drop(BUCKET).transform(_window_bounds(size_us))
     return concat_windowed(with_window(df, ts, size, slide), keys, ts, text, tiebreak)
 
 
