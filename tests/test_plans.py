@@ -42,7 +42,7 @@ def test_the_global_switch_shuffles_only_its_own_changes(spark, data_dir, job):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("job", [logs.sliding_activity_concat], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [logs.sliding_activity_concat, logs.emit_on_clock, logs.early_fire_purge, logs.emit_every_n], ids=lambda j: j.__name__)
 def test_rows_travel_before_they_are_copied_into_windows(spark, data_dir, job):
     above_the_copies = plan_of(job(spark, f"{data_dir}/sf0.001")).split("Generate explode(sequence(", 1)[0]
     assert "Exchange" not in above_the_copies

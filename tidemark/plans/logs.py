@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import event_time_from_millis, time_bucket
+from tidemark.functions.context import BUCKET
 from tidemark.functions.folds import fold, quantiles
 from tidemark.operators import ranking, running, timers, transforms, windows
 from tidemark.session import scratch_path
@@ -259,9 +260,8 @@ SLIDING_ACTIVITY_CONCAT_SQL = _sliding_sql(False)
 def emit_on_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Each window as it stood when the clock passed its end: only rows that arrived before
     the window end count."""
-    windowed = windows.with_window(timed_logs(spark, folder), "event_time", "10 seconds", "1 second")
-    arrived = windowed.where(F.col("arrival_ts") < F.col("window_end"))
-    return windows.concat_windowed(arrived, ["agent_id"], "event_time", "activity", "log_seq").select("agent_id", "window_start", "window_end", "n", "activities")
+    arrived = _sliding_rows(spark, folder).where(F.col("arrival_ts") < F.col("window_end"))
+    return windows.concat_windowed(arrived, ["agent_id", BUCKET], "event_time", "activity", "log_seq").select("agent_id", "window_start", "window_end", "n", "activities")
 
 
 EMIT_ON_CLOCK_SQL = _sliding_sql(True)
@@ -398,11 +398,11 @@ FROM process_logs WHERE agent_id IS NOT NULL GROUP BY agent_id
 
 
 def _sliding_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.with_window(timed_logs(spark, folder), "event_time", "10 seconds", "1 second")
+    return windows.dealt_windows(timed_logs(spark, folder), ["agent_id"], "event_time", "10 seconds", "1 second")
 
 
 def early_fire_purge(spark: SparkSession, folder: str) -> DataFrame:
-    return windows.early_fire_purge(_sliding_rows(spark, folder), ["agent_id"], "event_time", "log_seq", "activity")
+    return windows.early_fire_purge(_sliding_rows(spark, folder), ["agent_id", BUCKET], "event_time", "log_seq", "activity").drop(BUCKET)
 
 
 _SLIDING_ROWS_SQL = f"""
@@ -422,7 +422,7 @@ FROM c QUALIFY p > 10
 
 
 def emit_every_n(spark: SparkSession, folder: str, every: int = 5) -> DataFrame:
-    return windows.emit_every_n(_sliding_rows(spark, folder), ["agent_id"], "event_time", "log_seq", "activity", every)
+    return windows.emit_every_n(_sliding_rows(spark, folder), ["agent_id", BUCKET], "event_time", "log_seq", "activity", every).drop(BUCKET)
 
 
 EMIT_EVERY_N_SQL = _SLIDING_ROWS_SQL + """
