@@ -3,6 +3,8 @@ columns they use."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tidemark.plans import detectors, feeds, logs, messages, payments, text
@@ -46,3 +48,11 @@ def test_the_global_switch_shuffles_only_its_own_changes(spark, data_dir, job):
 def test_rows_travel_before_they_are_copied_into_windows(spark, data_dir, job):
     above_the_copies = plan_of(job(spark, f"{data_dir}/sf0.001")).split("Generate explode(sequence(", 1)[0]
     assert "Exchange" not in above_the_copies
+
+
+
+def test_a_busy_order_is_not_scanned_in_one_piece(spark, data_dir):
+    """Only the short columns may run over a whole order; its growing lists are built per time bucket."""
+    plan = plan_of(payments.running_summary(spark, f"{data_dir}/sf0.001"))
+    partitioned_by = re.findall(r"collect_list\(ts#[^()]*\) windowspecdefinition\((\w+)", plan)
+    assert partitioned_by and "order_id" not in partitioned_by

@@ -114,6 +114,34 @@ def running_sum(
     )
 
 
+def running_lists(
+    df: DataFrame,
+    keys: Sequence[str],
+    values: dict[str, str],
+    order: Sequence[str],
+    bucket: Column,
+) -> DataFrame:
+    """Add, for every row, the non-null values of its key's rows up to this one in ``order``, as arrays
+    (output name -> input column).
+
+    The output grows with rows times history.  Only the list before each bucket is carried, and no step
+    sorts or keeps the finished rows, so put this step last."""
+    keys = list(keys)
+    b = df.withColumn("_scan_b", _bucket_key(keys, bucket))
+    found = F.struct(*(F.col(c).alias(f"o{i}") for i, c in enumerate(order)), *(F.col(c).alias(n) for n, c in values.items()))
+    per_bucket = b.groupBy("_scan_b").agg(F.array_sort(F.collect_list(found)).alias("_scan_l"))
+    before = Window.partitionBy(*_keys_of(keys)).orderBy("_scan_b").rowsBetween(_UNB, -1)
+    carry = per_bucket.select("_scan_b", *(
+        F.flatten(F.collect_list(F.filter(F.col("_scan_l")[n], lambda v: v.isNotNull())).over(before)).alias(f"_scan_{n}") for n in values
+    ))
+    inner = Window.partitionBy("_scan_b").orderBy(*order).rowsBetween(_UNB, 0)
+    return (
+        b.select("*", *(F.collect_list(c).over(inner).alias(f"_scan_in_{n}") for n, c in values.items()))
+        .join(carry, "_scan_b")
+        .select(*df.columns, *(F.concat(f"_scan_{n}", f"_scan_in_{n}").alias(n) for n in values))
+    )
+
+
 def first_row_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, str]) -> DataFrame:
     """Add, for every row, the values of ``columns`` (output name -> input column) taken
     from the key's first row in ``order``: a partial-aggregated ``min_by`` joined back."""

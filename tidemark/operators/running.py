@@ -4,8 +4,8 @@ Each input row gets the state of its key after applying all of the key's rows up
 including it, in a given order.  Counts, sums and maxima use the two-level prefix scan of
 ``tidemark.functions.scan``, and the latest value per source that of ``tidemark.functions.folds``, so
 a hot key is spread over tasks.  Histories grow with every row of the key, so their output is
-inherently proportional to rows x history; those run as one window per key (Spark's window buffer
-spills to disk).
+inherently proportional to rows x history; they are built last, per key and time bucket, from the list
+carried into the bucket.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import epoch_micros, time_bucket
 from tidemark.functions.context import BUCKET, OWN, with_context
 from tidemark.functions.folds import latest_by, running_fold
-from tidemark.functions.scan import first_row_values, running_count, running_max, running_sum
+from tidemark.functions.scan import first_row_values, running_count, running_lists, running_max, running_sum
 
 _UNB = Window.unboundedPreceding
 HOUR_US = 3_600_000_000
+HISTORY_US = 6 * HOUR_US  # each bucket carries the whole history before it
 
 
 def keyed_running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, name: str = "count") -> DataFrame:
@@ -68,24 +69,23 @@ def running_histories(
     df: DataFrame, key: str, ts: str, tiebreak: str, payment: str = "payment", source: str = "source",
     done: str = "done", ttl_ms: int = 200,
 ) -> DataFrame:
-    """Per-row states of a key in one pass over one window partitioning:
+    """Per-row states of a key:
 
     ``n`` (rows so far), ``history`` (their times), ``ttl_history`` (times whose entry is
     younger than ``ttl_ms`` at this row), ``payment_sum`` (exact two-decimal sum),
     ``first_source``/``first_done`` (of the key's first row), ``max_ts`` and ``sources``
     (non-null sources in order)."""
     w = Window.partitionBy(key).orderBy(ts, tiebreak).rowsBetween(_UNB, 0)
-    return df.withColumn("n", F.row_number().over(w).cast("bigint")).select(
+    short = df.withColumn("n", F.row_number().over(w).cast("bigint")).select(
         *df.columns,
         "n",
-        F.collect_list(ts).over(w).alias("history"),
         _recent_times([key], ts, ttl_ms).alias("ttl_history"),
         F.sum(F.col(payment).cast("decimal(18,2)")).over(w).cast("double").alias("payment_sum"),
         F.first(source).over(w).alias("first_source"),
         F.first(done).over(w).alias("first_done"),
         F.max(ts).over(w).alias("max_ts"),
-        F.collect_list(source).over(w).alias("sources"),
     )
+    return running_lists(short, [key], {"history": ts, "sources": source}, [ts, tiebreak, "n"], time_bucket(ts, HISTORY_US))
 
 
 def running_state(df: DataFrame, key: str, ts: str, tiebreak: str, ttl_ms: int = 200) -> DataFrame:
