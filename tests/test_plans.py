@@ -50,6 +50,11 @@ def test_rows_travel_before_they_are_copied_into_windows(spark, data_dir, job):
     assert "Exchange" not in above_the_copies
 
 
+def test_no_step_sorts_or_sends_whole_histories(spark, data_dir):
+    plan = plan_of(payments.payment_state_profile(spark, f"{data_dir}/sf0.001"))
+    finished = next(i for i, line in enumerate(plan.splitlines()) if " AS history" in line)
+    assert not any(node in line for line in plan.splitlines()[:finished] for node in ("Exchange", "Sort ", "Window "))
+
 
 def test_a_busy_order_is_not_scanned_in_one_piece(spark, data_dir):
     """Only the short columns may run over a whole order; its growing lists are built per time bucket."""
