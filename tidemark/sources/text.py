@@ -12,11 +12,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select("value")
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same, as a stream of files arriving in ``path``."""
+def stream_lines(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The same, as a stream of files arriving in ``path``.  Limit batches by bytes if files may be small."""
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.load(path).select("value")
 
 
