@@ -7,39 +7,25 @@ none pending takes no space.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidemark.streaming.clock import by_clock
+from tidemark.streaming.frames import HOUR_MS, Deadlines, share_of
 
 # Ship this module's processors to Python workers by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HOUR_MS = 3_600_000
-
-
-class FollowUps(StatefulProcessor):
+class FollowUps(Deadlines):
     """Emits each deadline of a key once it has passed; equal pending deadlines are one."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for deadline in {int(d) for frame in rows for d in frame["deadline"]}:
-            self.handle.registerTimer(deadline)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"key": [key[0]], "deadline": [expiredTimerInfo.getExpiryTimeInMs()]})
-
-    def close(self) -> None:
-        pass
+    def due(self, rows: pd.DataFrame, passed: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+        over = rows["deadline"] <= passed
+        return rows[~over], rows.loc[over, ["key", "deadline"]].drop_duplicates()
 
 
 def followups(
@@ -56,43 +42,28 @@ def followups(
     # ``at`` itself is left out of the processor's input, since Spark would drop late rows by it.
     known = stream.where(F.col(key).isNotNull() & F.col(at).isNotNull())
     rows = (known.withWatermark(at, delay) if ticks is None else by_clock(known, at, ticks)).select(
-        key, (F.unix_millis(at) + after_ms).alias("deadline")
-    ).withColumn("hour", F.floor(F.col("deadline") / HOUR_MS))
+        F.col(key).alias("key"), (F.unix_millis(at) + after_ms).alias("deadline")
+    ).withColumn("share", share_of("key", F.floor(F.col("deadline") / HOUR_MS)))
     kind = stream.schema[key].dataType
-    fired = rows.groupBy(key, "hour").transformWithStateInPandas(
+    fired = rows.groupBy("share").transformWithStateInPandas(
         statefulProcessor=FollowUps(), outputStructType=T.StructType([T.StructField("key", kind), T.StructField("deadline", T.LongType())]),
         outputMode="Append", timeMode="EventTime",
     )
     return fired.select(F.col("key").alias(key), F.timestamp_millis("deadline").alias(at))
 
 
-class OddCounts(StatefulProcessor):
-    """Counts a key's rows per time; a deadline takes all rows up to it and reports an odd number."""
-
-    def __init__(self, after_ms: int):
-        self.after_ms = after_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getMapState("waiting", "at long", "n long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for at, n in pd.concat(rows)["at"].value_counts().items():
-            before = self.waiting.getValue((int(at),)) if self.waiting.containsKey((int(at),)) else (0,)
-            self.waiting.updateValue((int(at),), (before[0] + int(n),))
-            self.handle.registerTimer(int(at) + self.after_ms)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        deadline, total = expiredTimerInfo.getExpiryTimeInMs(), 0
-        for at, n in [(at[0], n[0]) for at, n in self.waiting.iterator() if at[0] <= deadline]:
-            total += n
-            self.waiting.removeKey((at,))
-        if total % 2:
-            yield pd.DataFrame({"key": [key[0]], "deadline": [deadline]})
+class OddCounts(Deadlines):
+    """A deadline takes all rows of its key up to it that no earlier one took, and reports an odd number."""
 
-    def close(self) -> None:
-        pass
+    def due(self, rows: pd.DataFrame, passed: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+        over = rows["deadline"] <= passed
+        ends = rows.loc[over, ["key", "deadline"]].drop_duplicates().rename(columns={"deadline": "end"}).sort_values("end")
+        rows = pd.merge_asof(rows.sort_values("at"), ends, left_on="at", right_on="end", by="key", direction="forward")
+        counts = rows[rows["end"].notna()].groupby(["key", "end"], as_index=False)["n"].sum()
+        odd = counts[counts["n"] % 2 == 1].astype({"end": "int64"})
+        rest = rows[rows["deadline"] > passed]
+        rest = rest.assign(n=rest["n"].where(rest["end"].isna(), 0)).drop(columns="end")  # taken, but its deadline is to come
+        return rest, odd[["key", "end"]].rename(columns={"end": "deadline"})
 
 
 def reconcile_parity(stream: DataFrame, key: str, ts: str, after_ms: int, delay: str) -> DataFrame:
@@ -102,11 +73,12 @@ def reconcile_parity(stream: DataFrame, key: str, ts: str, after_ms: int, delay:
     The stream form of ``tidemark.operators.reconcile.reconcile_parity``.  Rows behind the watermark are
     dropped, and so are rows without a key or time."""
     rows = stream.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).withWatermark(ts, delay).select(
-        key, ts, F.unix_millis(ts).alias("at")
+        share_of(key).alias("share"), F.col(key).alias("key"), ts, F.unix_millis(ts).alias("at"),
+        (F.unix_millis(ts) + after_ms).alias("deadline"), F.lit(1).alias("n"),
     )
     kind = stream.schema[key].dataType
-    odd = rows.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=OddCounts(after_ms), outputStructType=T.StructType([T.StructField("key", kind), T.StructField("deadline", T.LongType())]),
+    odd = rows.groupBy("share").transformWithStateInPandas(
+        statefulProcessor=OddCounts(), outputStructType=T.StructType([T.StructField("key", kind), T.StructField("deadline", T.LongType())]),
         outputMode="Append", timeMode="EventTime",
     )
     return odd.select(F.col("key").alias(key), F.timestamp_millis("deadline").alias("deadline"))
