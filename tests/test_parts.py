@@ -39,3 +39,22 @@ def test_a_broken_export_leaves_nothing_and_a_whole_one_everything(spark, data_d
     assert found().count() == rows.count() + 5
     export(rows.limit(0))
     assert found().count() == rows.count() + 5
+
+
+def test_a_repeated_batch_of_a_stream_replaces_its_rows(spark, tmp_path):
+    rows = spark.range(0, 95, 1, 3)
+    write = parts.stream_writer(f"{tmp_path}/target")
+    write(rows, 0)
+    write(rows, 0)  # as after a stop
+    write(rows.limit(5), 1)
+    found = spark.read.format("parts").schema(parts.with_write_id(rows.schema)).load(f"{tmp_path}/target").collect()
+    assert Counter(r["id"] for r in found) == Counter([*range(95), *(r["id"] for r in rows.limit(5).collect())])
+    assert max(Counter(r["write_id"] for r in found).values()) == 10
+    assert len(list((tmp_path / "target").rglob("*.arrow"))) <= 3 + 3 + 1  # a file per task, not per write
+
+
+def test_exports_run_while_another_session_is_active(spark, tmp_path):
+    spark.newSession().createDataFrame([(1,)], "id long").count()  # this makes the new session the active one
+    parts.register(spark)
+    spark.range(3).write.format("parts").mode("append").save(f"{tmp_path}/target")
+    assert spark.read.format("parts").schema("id long, write_id string").load(f"{tmp_path}/target").count() == 3

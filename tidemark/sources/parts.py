@@ -7,6 +7,9 @@ place at the end, makes them visible together.  A failed run removes its folder:
     register(spark)
     df.write.format("parts").option("rows", 10).mode("append").save("hdfs:///exports/logs")
     spark.read.format("parts").schema(with_write_id(df.schema)).load("hdfs:///exports/logs")
+
+A named run (option ``run``) replaces what an earlier one of that name has made visible.  ``stream_writer`` names
+runs by their micro-batch, so that a batch repeated after a stop doesn't double its rows.
 """
 
 from __future__ import annotations
@@ -14,14 +17,15 @@ from __future__ import annotations
 import json
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 
@@ -43,8 +47,9 @@ class Part(InputPartition):
 
 
 class PartsWriter(DataSourceArrowWriter):
-    def __init__(self, path: str, rows: int):
+    def __init__(self, path: str, rows: int, name: str | None = None):
         self.path, self.rows, self.run = path.rstrip("/"), rows, uuid.uuid4().hex
+        self.name = name or self.run
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, root = fs.FileSystem.from_uri(self.path)
@@ -70,7 +75,7 @@ class PartsWriter(DataSourceArrowWriter):
         store.create_dir(f"{root}/{self.run}")
         with store.open_output_stream(f"{root}/{self.run}/manifest") as out:
             out.write(json.dumps(files).encode())
-        store.move(f"{root}/{self.run}/manifest", f"{root}/{self.run}.json")
+        store.move(f"{root}/{self.run}/manifest", f"{root}/{self.name}.json")
 
     def abort(self, messages: list[Written | None]) -> None:
         store, root = fs.FileSystem.from_uri(self.path)
@@ -105,14 +110,32 @@ class Parts(DataSource):
     def writer(self, schema: T.StructType, overwrite: bool) -> PartsWriter:
         if overwrite:
             raise ValueError("exports are added to a target; choose another folder to start anew")
-        return PartsWriter(self.options["path"], int(self.options.get("rows", 10)))
+        return PartsWriter(self.options["path"], int(self.options.get("rows", 10)), self.options.get("run"))
 
     def reader(self, schema: T.StructType) -> PartsReader:
         return PartsReader(self.options["path"])
 
 
 def register(spark: SparkSession) -> None:
-    spark.dataSource.register(Parts)
+    """Make the format known to ``spark`` and to the active session, where Spark looks formats up."""
+    for session in (spark, SparkSession.getActiveSession()):
+        try:
+            if session is not None:
+                session.dataSource.register(Parts)
+        except AnalysisException as known:
+            if known.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
+                raise
+
+
+def stream_writer(path: str, rows: int = 10) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function that adds each micro-batch to ``path`` in writes of at most ``rows`` rows, a short
+    tail too.  A task's writes follow each other in one file, so their number costs little."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        register(batch.sparkSession)
+        batch.write.format("parts").option("rows", rows).option("run", f"batch-{batch_id}").mode("append").save(path)
+
+    return write
 
 
 def with_write_id(schema: T.StructType) -> T.StructType:
