@@ -7,9 +7,21 @@ from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
 from tidemark.sources import text
-from tidemark.streaming import arrival, clock, frames, timers
+from tidemark.streaming import arrival, clock, frames, stateful, timers
 
 KEYS = 3000
+
+
+def _gate(s):
+    rows = s.select("id", "word", F.timestamp_millis(F.col("id") + 1_700_000_000_000).alias("ts"))
+    payments = rows.selectExpr("id AS pay_id", "id AS order_id", "1D AS payment", "word AS source", "ts")
+    return stateful.gate_stream(payments, None, rows.selectExpr("id AS change_id", "id", "true AS op", "ts"), 8)
+
+
+def _profile(s):
+    return stateful.payment_profile_stream(s.selectExpr("id AS order_id", "id AS pay_id", "1D AS payment", "word AS source", "ts"), 1000)
+
+
 JOBS = {
     "odd counts": lambda s: timers.reconcile_parity(s, "id", "ts", 500, "1 second"),
     "follow-ups": lambda s: timers.followups(s, "id", "at", 500, "1 second"),
@@ -17,6 +29,8 @@ JOBS = {
     "early results": lambda s: arrival.early_fire_purge(s, "id", "at", "seq", "word", "1 second", "1 second", "1 second"),
     "history": lambda s: clock.recent_history(s, "id", "at", "seq", "ts", "1 second", s.select("at").where("false")),
     "windows": lambda s: clock.windows_at_end(s, "id", "ts", "at", "seq", "word", "1 second", "1 second", s.select("at").where("false")),
+    "gate": _gate,
+    "profile": _profile,
 }
 
 
