@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import asof, columns
 from tidemark.functions.scan import first_row_values, running_count, running_max, running_sum
+from tidemark.operators import windows as operators
 from tidemark.plans import payments
 from tidemark.sources import messages
 from tidemark.streaming import ingest, stateful, windows
@@ -64,6 +65,18 @@ def drain(stream, write, checkpoint):
     assert query.exception() is None
 
 
+def test_sliding_texts_of_odd_rows(spark):
+    """Null keys and texts, repeated rows, a missing time, and windows that begin in the hour before."""
+    rows = [(None, 3600, 1, "a"), (None, 3600, 1, "a"), ("k", 3600, 3, "c"), ("k", 3600, 2, "b"), ("k", 3601, 4, None), ("k", None, 5, "d"), ("", -1, 6, "")]
+    df = spark.createDataFrame(rows, "k string, s long, seq long, v string").withColumn("ts", F.timestamp_seconds("s"))
+    found = operators.window_concat(df, ["k"], "ts", "3 seconds", "1 second", "v", "seq")
+    got = {(r["k"], r["start"]): (r["n"], r["activities"]) for r in found.withColumn("start", F.unix_seconds("window_start")).collect()}
+    assert got == {
+        **{(None, start): (2, "aa") for start in (3598, 3599, 3600)}, **{("", start): (1, "") for start in (-3, -2, -1)},
+        ("k", 3598): (2, "bc"), ("k", 3599): (3, "bc"), ("k", 3600): (3, "bc"), ("k", 3601): (1, ""),
+    }
+
+
 def test_a_partition_hours_behind_loses_no_message(spark, tmp_path):
     value = '{"activity":"x"}'
     ahead = [("t", 0, i, None, value, START + dt.timedelta(hours=21)) for i in range(5)]

@@ -50,6 +50,10 @@ def test_rows_travel_before_they_are_copied_into_windows(spark, data_dir, job):
     assert "Exchange" not in above_the_copies
 
 
+def test_sliding_texts_are_dealt_out_once(spark, data_dir):
+    assert plan_of(logs.sliding_activity_concat(spark, f"{data_dir}/sf0.001")).count("Exchange ") == 1
+
+
 def test_no_step_sorts_or_sends_whole_histories(spark, data_dir):
     plan = plan_of(payments.payment_state_profile(spark, f"{data_dir}/sf0.001"))
     finished = next(i for i, line in enumerate(plan.splitlines()) if " AS history" in line)

sliding_activity_concat: deal log rows out once instead of twice

Symptom: The query wrote and read 111 MB of shuffle data for 2.4 million log rows, most of it the same texts sent a second time.
Evidence: Rows were dealt out by agent and second to join their texts (67 MB), then the joined texts were dealt out again by agent and hour (44 MB); joining makes texts no shorter.
Fix: Rows are dealt out by agent and hour before the texts of each second are joined, so these and the windows built from them stay where they are.
Effect: at 1 GB of input CPU 778 -> 710 s, shuffle 1.30 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3903 -> 3377 s, shuffle 8.06 -> 3.25 GB, spill 18.07 -> 18.48 GB, read 1.11 -> 1.11 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 721 -> 720 s, shuffle 1.26 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -58,7 +58,8 @@ def window_count(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide:
     size / slide copies are made of pane counts, not of rows."""
     if slide and duration_us(size) % duration_us(slide) == 0:
         panes = _panes(df, keys, ts, duration_us(slide)).agg(F.count(F.lit(1)).alias("n"))
-        return _pane_windows(panes, keys, duration_us(size), duration_us(slide)).agg(
+        dealt = _dealt_panes(panes, F.col("_pane"), keys, duration_us(size), duration_us(slide))
+        return _pane_windows(dealt, keys, duration_us(size), duration_us(slide)).agg(
             F.sum("n").alias("n")
         ).drop(BUCKET).transform(_window_bounds(duration_us(size)))
     return (
@@ -68,22 +69,30 @@ def window_count(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide:
     )
 
 
+def _pane_start(ts: str, slide_us: int) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(slide_us)).cast("bigint") * F.lit(slide_us)
+
+
 def _panes(df: DataFrame, keys: Sequence[str], ts: str, slide_us: int):
-    pane = (F.floor(F.unix_micros(ts) / F.lit(slide_us)).cast("bigint") * F.lit(slide_us)).alias("_pane")
-    return df.groupBy(*keys, pane)
+    return df.groupBy(*keys, _pane_start(ts, slide_us).alias("_pane"))
+
+
+def _hour(start: Column) -> Column:
+    return F.floor(start / F.lit(HOUR_US)).cast("bigint")
+
+
+def _dealt_panes(df: DataFrame, pane: Column, keys: Sequence[str], size_us: int, slide_us: int) -> DataFrame:
+    """Rows or panes dealt out by key and hour, once for each hour in which a window holding their ``pane`` starts."""
+    return _dealt(df.withColumn(BUCKET, F.explode(F.sequence(_hour(pane - F.lit(size_us - slide_us)), _hour(pane)))), keys)
 
 
 def _pane_windows(panes: DataFrame, keys: Sequence[str], size_us: int, slide_us: int):
     """Each pane copied into the windows that contain it, grouped by window start.
 
-    The panes are dealt out by key and hour before they are copied, so that the copies don't travel."""
-    def bucket(start: Column) -> Column:
-        return F.floor(start / F.lit(HOUR_US)).cast("bigint")
-
-    first = F.col("_pane") - F.lit(size_us - slide_us)
-    near = panes.withColumn(BUCKET, F.explode(F.sequence(bucket(first), bucket(F.col("_pane")))))
-    copies = _dealt(near, keys).withColumn("_ws", F.explode(F.sequence(first, F.col("_pane"), F.lit(slide_us))))
-    return copies.where(bucket(F.col("_ws")) == F.col(BUCKET)).groupBy(*keys, BUCKET, "_ws")
+    The panes come from ``_dealt_panes``, so that the copies don't travel."""
+    starts = F.sequence(F.col("_pane") - F.lit(size_us - slide_us), F.col("_pane"), F.lit(slide_us))
+    copies = panes.withColumn("_ws", F.explode(starts))
+    return copies.where(_hour(F.col("_ws")) == F.col(BUCKET)).groupBy(*keys, BUCKET, "_ws")
 
 
 def _window_bounds(size_us: int):
@@ -113,11 +122,13 @@ def window_concat(
 
     Sliding windows are built from slide-sized panes: each pane's text is joined once, and
     a window joins its (size / slide) pane strings in pane order.  A dense key is sorted once
-    per pane instead of once per window it falls in."""
+    per pane instead of once per window it falls in.  Joining makes the texts no shorter, so the
+    rows are dealt out first and the panes stay where they are built."""
     if slide and duration_us(size) % duration_us(slide) == 0:
         size_us, slide_us = duration_us(size), duration_us(slide)
         ordered = F.collect_list(F.struct(F.col(ts), F.col(tiebreak), F.col(text).alias("_t")))
-        panes = _panes(df, keys, ts, slide_us).agg(
+        dealt = _dealt_panes(df, _pane_start(ts, slide_us), keys, size_us, slide_us)
+        panes = _panes(dealt, [*keys, BUCKET], ts, slide_us).agg(
             F.count(F.lit(1)).alias("_n"), concat_in_order(ordered, "_t").alias("_s")
         )
         return _pane_windows(panes, keys, size_us, slide_us).agg(
