@@ -50,3 +50,15 @@ def test_job_matches_sql(spark, data_dir):
     con.execute(f"CREATE VIEW process_logs AS SELECT * FROM '{folder}/process_logs.parquet/*.parquet'")
     want = con.execute(summaries.HOURLY_ACTIVITY_TABLE_SQL).fetchall()
     assert want and bag(summaries.hourly_activity_table(spark, folder).collect()) == bag(want)
+
+
+def test_a_load_finds_its_days_without_reading_rows(spark, monkeypatch):
+    """Also days before 1970, and days that a repeated load no longer has."""
+    table = scratch_path(spark, "hourly-test")
+    summaries.create_table(spark, table)
+    loads = [rows(spark, (1, "read", -1, "p", "a"), (2, "read", EPOCH_2024, None, "a")), rows(spark, (2, "read", EPOCH_2024, None, "a"))]
+    with monkeypatch.context() as patched:
+        patched.delattr(type(loads[0]), "collect")
+        for load in loads:
+            summaries.load_day(load, FIRST, table)
+    assert bag(summaries.read_summary(spark, table).collect()) == bag({(ms(0), "a", "read", 1, 0)})

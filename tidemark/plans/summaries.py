@@ -8,6 +8,7 @@ event time that a load touches are summed up anew.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,9 @@ def load_day(rows: DataFrame, day: dt.date, table: str) -> None:
     timed.where(~usable).drop("hour_start").write.mode("overwrite").parquet(f"{table}/quarantine/load_day={day}")
 
     def touched() -> set[int]:
-        loaded = spark.read.schema(PARTS).parquet(parts).where(F.col("load_day") == str(day))
-        return {r[0] for r in loaded.select("event_day").distinct().collect()}  # one row a calendar day
+        """The days of event time in this load's folder: their names tell them, so that no row is read."""
+        files = spark.read.schema(PARTS).parquet(parts).inputFiles()
+        return {int(found[1]) for f in files if (found := re.search(rf"/load_day={day}/event_day=(-?\d+)/[^/]+$", f))}
 
     days = touched()
     counts = timed.where(usable).dropDuplicates(["log_seq"]).groupBy(*KEYS, "process_global_uid").agg(F.count("*").alias("n"))
